@@ -94,7 +94,8 @@ payment_measures AS (
          CAST(t.Total_Policy_Amt AS DECIMAL(18,2)) AS policy_amount,
          CAST(CASE WHEN t.Actual_Premium_Paid_Dt IS NOT NULL THEN t.Premium_Amt ELSE 0 END AS DECIMAL(18,2)) AS premium_paid,
          CAST(CASE WHEN t.Premium_Amt IS NULL THEN NULL ELSE 0 END AS DECIMAL(18,2)) AS late_fee,
-         CAST(greatest(0, t.Actual_Premium_Paid_Dt - t.Next_Premium_Dt) AS INTEGER) AS days_late,
+         CAST(CASE WHEN t.Actual_Premium_Paid_Dt IS NOT NULL AND t.Next_Premium_Dt IS NOT NULL
+              THEN greatest(0, t.Actual_Premium_Paid_Dt - t.Next_Premium_Dt) END AS INTEGER) AS days_late,
          CASE WHEN t.Actual_Premium_Paid_Dt IS NULL THEN 'UNPAID'
               WHEN t.Actual_Premium_Paid_Dt - t.Next_Premium_Dt > 0 THEN 'LATE' ELSE 'ON_TIME' END AS payment_status,
          t.payment_method,
