@@ -56,3 +56,16 @@ MASTER_TEXT_LIMITS = [
 ]
 
 FEED_TABLES = ["customer_feed", "policy_feed", "premium_txn", "extract_lines"]
+
+# Declared schemas of the raw feeds, so stream sources never infer types.
+CUSTOMER_FEED_DDL = ("Customer_Id bigint, Customer_Name string, Customer_Segment string, Maritial_Status string, "
+                     "Gender string, DOB string, Country string, Region string, State string, City string, "
+                     "Postal_Code string, batch_ts timestamp, source_file string, line_no bigint")
+POLICY_FEED_DDL = ("Policy_Id string, Policy_Name string, Policy_Type_Id int, Policy_Type string, "
+                   "Policy_Type_Desc string, Policy_Term string, Policy_Start_Dt string, Policy_End_Dt string, "
+                   "Customer_Id bigint, Policy_Status string, Premium_Amt decimal(15,2), batch_ts timestamp, "
+                   "source_file string, line_no bigint")
+PAYMENT_FEED_DDL = ("txn_id string, Customer_Id bigint, Policy_Id string, Policy_Start_Dt string, "
+                    "Next_Premium_Dt string, Actual_Premium_Paid_Dt string, Premium_Amt decimal(15,2), "
+                    "Premium_Amt_Paid_TillDate decimal(18,2), Total_Policy_Amt decimal(18,2), "
+                    "payment_method string, received_ts timestamp, source_file string, line_no bigint")

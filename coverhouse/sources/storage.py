@@ -106,3 +106,9 @@ class Warehouse:
         for name in names:
             self.read(name).createOrReplaceTempView(name)
         return names
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible file system."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
