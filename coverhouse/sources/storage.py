@@ -81,6 +81,26 @@ class Warehouse:
         writer.parquet(path)
         return path
 
+    def publish_counted(self, name: str, df: DataFrame, meta: dict,
+                        partition_by: list[str] | None = None) -> int:
+        """Publish ``df`` and then record ``meta`` plus its row count.
+
+        The count is read from the written snapshot (Parquet footers), so the
+        data is computed once. A snapshot whose bookkeeping is missing, as
+        after a crash between the two writes, reads as having none.
+        """
+        version = self._next_version(name)
+        path = f"{self.root}/{name}/v{version:06d}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        rows = self.spark.read.parquet(path).count()
+        info = {**meta, "rows": rows}
+        row = self.spark.createDataFrame([tuple(info.values())], list(info.keys()))
+        row.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{name}/_meta/v{version:06d}")
+        return rows
+
     def meta(self, name: str) -> dict | None:
         versions = self._versions(name)
         if not versions:
