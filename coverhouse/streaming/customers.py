@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from coverhouse.plans.dimensions import DIM_CUSTOMER, apply_customer_batches
 from coverhouse.plans.model import stage_customer_rows
-from coverhouse.schemas import CUSTOMER_FEED_DDL
+from coverhouse.schemas import CUSTOMER_FEED_DDL, CUSTOMER_TRACKED
+from coverhouse.session import scratch_dir
 from coverhouse.sources.storage import Warehouse
+from coverhouse.streaming.payments import table_stream_path
 
 
 def _apply(warehouse: Warehouse):
@@ -39,3 +41,9 @@ def drain_customer_stream(spark: SparkSession, source: str, warehouse_root: str,
          .trigger(availableNow=True).start())
     q.awaitTermination()
     return warehouse.read(DIM_CUSTOMER)
+
+
+def run_stream_customer_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    dim = drain_customer_stream(spark, table_stream_path(source_dir, "customer_feed"),
+                                scratch_dir(spark, "stream-customers"))
+    return dim.select("Customer_Id", "version", *CUSTOMER_TRACKED, "valid_from", "valid_to", "is_current")
