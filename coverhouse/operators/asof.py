@@ -31,17 +31,23 @@ def as_of_join(facts: DataFrame, versions: DataFrame, fact_key: str, dim_key: st
     ``select`` names version columns to bring along; they are returned with
     ``prefix`` so they cannot clash with fact columns. Facts with a null key
     or date get nulls.
+
+    The month buckets span the versions' own start months: open versions
+    are expanded up to the latest start month, and fact months outside that
+    span are clamped onto its ends, where the exact interval test still
+    decides. Only the (small, usually materialized) dimension is scanned for
+    the span.
     """
-    bounds = facts.agg(F.min(at).alias("lo"), F.max(at).alias("hi")).first()
-    if bounds["lo"] is None:
-        empty = facts
+    v = versions.where(F.col(end).isNull() | (F.col(end) > F.col(start)))
+    span = v.agg(F.min(_month_index(F.col(start))).alias("lo"),
+                 F.max(_month_index(F.col(start))).alias("hi")).first()
+    if span["lo"] is None:
+        out = facts
         for c in select:
-            empty = empty.withColumn(prefix + c, F.lit(None).cast(versions.schema[c].dataType))
-        return empty
-    lo_m = bounds["lo"].year * 12 + bounds["lo"].month - 1
-    hi_m = bounds["hi"].year * 12 + bounds["hi"].month - 1
+            out = out.withColumn(prefix + c, F.lit(None).cast(versions.schema[c].dataType))
+        return out
+    lo_m, hi_m = int(span["lo"]), int(span["hi"])
 
-    v = versions.where(F.col(end).isNull() | (F.col(end) > F.col(start)))
     if extend_first:
         first_start = F.min(start).over(Window.partitionBy(dim_key))
         v = v.withColumn("_eff_start", F.when(F.col(start) == first_start, F.lit(None).cast("date"))
@@ -49,16 +55,15 @@ def as_of_join(facts: DataFrame, versions: DataFrame, fact_key: str, dim_key: st
     else:
         v = v.withColumn("_eff_start", F.col(start))
     from_m = F.coalesce(_month_index(F.col("_eff_start")), F.lit(lo_m))
-    to_m = F.coalesce(_month_index(F.date_sub(F.col(end), 1)), F.lit(hi_m))
-    from_m = F.greatest(from_m, F.lit(lo_m))
-    to_m = F.least(to_m, F.lit(hi_m))
+    to_m = F.least(F.coalesce(_month_index(F.date_sub(F.col(end), 1)), F.lit(hi_m)), F.lit(hi_m))
     v = (v.where(from_m <= to_m)
          .select(F.col(dim_key).alias(prefix + "key"),
                  F.col("_eff_start").alias(prefix + "start"),
                  F.col(end).alias(prefix + "end"),
                  F.explode(F.sequence(from_m, to_m)).alias(prefix + "month"),
                  *[F.col(c).alias(prefix + c) for c in select]))
-    f = facts.withColumn(prefix + "fmonth", _month_index(F.col(at)))
+    bucket = F.least(F.greatest(_month_index(F.col(at)), F.lit(lo_m)), F.lit(hi_m))
+    f = facts.withColumn(prefix + "fmonth", bucket)
     cond = ((f[fact_key] == v[prefix + "key"])
             & (f[prefix + "fmonth"] == v[prefix + "month"])
             & (v[prefix + "start"].isNull() | (v[prefix + "start"] <= f[at]))

@@ -48,6 +48,19 @@ def dense_ids(df: DataFrame, order: Sequence[str | Column], out_col: str,
             .drop("_part", "_local", "_offset"))
 
 
+def unique_ids(df: DataFrame, out_col: str) -> DataFrame:
+    """Give every row a unique positive 64-bit id, without a shuffle.
+
+    The rows are checkpointed first, so each partition reads the same
+    materialized rows in the same order whenever it is recomputed and the
+    ids never change. Ids are unique but not dense; use ``dense_ids`` when
+    the numbering must follow an order.
+    """
+    checkpoint_root(df.sparkSession)
+    fixed = df.checkpoint(eager=True)
+    return fixed.withColumn(out_col, F.monotonically_increasing_id() + 1)
+
+
 def keys_above(existing: DataFrame | None, key_col: str, new_rows: DataFrame,
                order: Sequence[str | Column]) -> DataFrame:
     """Give ``new_rows`` keys above the largest key in ``existing``.

@@ -39,19 +39,22 @@ def _ranked_policies(m: WarehouseModel, per_policy: bool) -> DataFrame:
 
 def _type_changes(m: WarehouseModel, per_policy: bool) -> DataFrame:
     top = _ranked_policies(m, per_policy)
-    cur = top.where(F.col("_rank") == 1).select(
-        "Customer_Id", F.col("Policy_Id").alias("current_policy_id"), F.col("_rows").alias("_cur_rows"))
-    prev = top.where(F.col("_rank") == 2).select(
-        "Customer_Id", F.col("Policy_Id").alias("previous_policy_id"))
+    # Both ranks of a customer fold into one row; the window output is
+    # already partitioned by customer, so this adds no shuffle.
+    pair = top.groupBy("Customer_Id").agg(
+        F.max(F.when(F.col("_rank") == 1, F.struct(F.col("Policy_Id"), F.col("_rows")))).alias("_cur"),
+        F.max(F.when(F.col("_rank") == 2, F.col("Policy_Id"))).alias("previous_policy_id"))
+    pairs = (pair.where((F.col("_cur._rows") == 1) & F.col("previous_policy_id").isNotNull())
+             .select("Customer_Id", F.col("_cur.Policy_Id").alias("current_policy_id"), "previous_policy_id"))
     types = _policy_types(m)
-    pairs = (cur.where(F.col("_cur_rows") == 1).join(prev, "Customer_Id")
+    typed = (pairs
              .join(types.withColumnsRenamed({"Policy_Id": "current_policy_id",
                                              "Policy_Type": "current_policy_type"}),
                    "current_policy_id", "left")
              .join(types.withColumnsRenamed({"Policy_Id": "previous_policy_id",
                                              "Policy_Type": "previous_policy_type"}),
                    "previous_policy_id", "left"))
-    return (pairs.where(F.col("previous_policy_type").isNotNull()
+    return (typed.where(F.col("previous_policy_type").isNotNull()
                         & (F.col("previous_policy_type") != F.col("current_policy_type")))
             .select("Customer_Id", "current_policy_id", "current_policy_type",
                     "previous_policy_id", "previous_policy_type"))

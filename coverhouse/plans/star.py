@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from coverhouse.functions.text import first_word, last_word, region_code
 from coverhouse.operators.asof import as_of_join
-from coverhouse.operators.keys import dense_ids, keys_above
+from coverhouse.operators.keys import keys_above, unique_ids
 from coverhouse.operators.ordering import first_by_order
 from coverhouse.operators.scd2 import scd2_history, scd2_row_states
 from coverhouse.plans.model import WarehouseModel, from_folder
@@ -111,7 +111,7 @@ def scd2_address(m: WarehouseModel, regions: DataFrame | None = None) -> DataFra
     hist = _dated(hist)
     hist = hist.withColumn("_code", region_code("Region")).join(
         regions.select(F.col("region_code").alias("_code"), "region_sk"), "_code", "left")
-    keyed = dense_ids(hist, ["valid_from", "address_id", "version"], "address_sk")
+    keyed = unique_ids(hist, "address_sk")
     return keyed.select(
         "address_sk", "address_id", "version",
         F.col("Country").alias("country"), F.col("Region").alias("region"), F.col("State").alias("state"),
@@ -140,7 +140,7 @@ def scd2_customer_star(m: WarehouseModel, addresses: DataFrame | None = None) ->
                     "address_sk"))
     hist = _dated(scd2_history(rows, "customer_id", "batch_ts", ["source_file", "line_no"],
                                CUSTOMER_STAR_TRACKED, carry=["source_file"]))
-    keyed = dense_ids(hist, ["valid_from", "customer_id", "version"], "customer_sk")
+    keyed = unique_ids(hist, "customer_sk")
     return keyed.select(
         "customer_sk", "customer_id", "version", *CUSTOMER_STAR_TRACKED,
         "effective_from", "effective_to", "is_current",
@@ -171,7 +171,7 @@ def scd2_policy(m: WarehouseModel, types: DataFrame | None = None,
     linked = as_of_join(hist, customers, "customer_id", "customer_id", "effective_from",
                         "effective_from", "effective_to", ["customer_sk"], extend_first=False)
     linked = linked.withColumnRenamed("_v_customer_sk", "customer_sk")
-    keyed = dense_ids(linked, ["valid_from", "policy_id", "version"], "policy_sk")
+    keyed = unique_ids(linked, "policy_sk")
     return keyed.select("policy_sk", "policy_id", "version", "policy_name", "policy_type_sk", "term",
                         "start_date", "completion_date", "status", "customer_id", "customer_sk",
                         "premium_amount", "effective_from", "effective_to", "is_current")
@@ -231,7 +231,7 @@ class StarModel:
     def fact_and_rejects(self) -> tuple[DataFrame, DataFrame]:
         r = self.resolved()
         ok = F.col("policy_sk").isNotNull() & F.col("customer_sk").isNotNull() & F.col("date_key").isNotNull()
-        fact = dense_ids(r.where(ok), ["source_file", "line_no", "txn_id"], "fact_txn_sk")
+        fact = unique_ids(r.where(ok), "fact_txn_sk")
         rejects = r.where(~ok).select(*MEASURE_COLUMNS, "txn_date", "policy_sk", "customer_sk")
         return fact, rejects
 
