@@ -34,7 +34,8 @@ REPORTED_TABLES = ["dim_customer", "dim_policy", "dim_policy_type", "dim_address
 class Step:
     name: str
     outputs: dict[str, Callable[[Warehouse], DataFrame]]
-    keep_old_when_empty: bool = False
+    # an empty result writes nothing, so the previous table stays in place
+    skip_when_empty: bool = False
 
 
 def _steps(m: WarehouseModel) -> list[Step]:
@@ -52,12 +53,12 @@ def _steps(m: WarehouseModel) -> list[Step]:
         Step("dim_customer", {"dim_customer": dim_customer}),
         Step("dim_policy", {"dim_policy": lambda wh: first_policy_rows(wh.read("stg_policies")),
                             "dim_policy_type": lambda wh: first_policy_types(wh.read("stg_policies"))},
-             keep_old_when_empty=True),
+             skip_when_empty=True),
         Step("dim_address", {"dim_address": lambda wh: numbered_addresses(wh.read("stg_customers"))}),
         Step("dim_region", {"dim_region": lambda wh: numbered_regions(wh.read("dim_address"))}),
         Step("fact", {"fact_policy_txn": lambda wh: transaction_fact(
             wh.read("stg_transactions"), wh.read("dim_policy"), wh.read("dim_customer"))},
-             keep_old_when_empty=True),
+             skip_when_empty=True),
     ]
 
 
@@ -83,7 +84,7 @@ def load_warehouse(spark: SparkSession, source_dir: str, root: str, load_id: str
                 if (wh.meta(table) or {}).get("load_id") == load_id:
                     continue
                 df = build(wh)
-                if step.keep_old_when_empty and wh.exists(table) and df.limit(1).count() == 0:
+                if step.skip_when_empty and df.limit(1).count() == 0:
                     continue
                 rows = wh.publish_counted(table, df, meta={"load_id": load_id})
                 if log:

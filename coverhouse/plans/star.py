@@ -22,6 +22,7 @@ from coverhouse.plans.payments import MEASURE_COLUMNS, fiscal_period, measures
 from coverhouse.plans.sql_common import BASE_CTES, STAGED_CUSTOMERS_CTE, STAGED_TRANSACTIONS_CTE, with_ctes
 from coverhouse.schemas import ADDRESS_COLUMNS
 from coverhouse.sources.feeds import file_position
+from coverhouse.sources.storage import Warehouse
 
 DEFAULT_COUNTRY = "United States"
 
@@ -243,14 +244,23 @@ def star_fact(m: WarehouseModel) -> DataFrame:
     return StarModel(m).fact()
 
 
-def write_star_fact(m: WarehouseModel, root: str) -> dict[str, str]:
-    """Write the fact partitioned by year and its unresolved rows to a reject table."""
-    fact, rejects = StarModel(m).fact_and_rejects()
-    out = {"fact_policy_txn": f"{root}/star_fact_policy_txn", "rejects": f"{root}/star_fact_rejects"}
-    (fact.select(*STAR_FACT_COLUMNS, (F.col("date_key") / 10000).cast("int").alias("year"))
-     .write.mode("overwrite").partitionBy("year").parquet(out["fact_policy_txn"]))
-    rejects.write.mode("overwrite").parquet(out["rejects"])
-    return out
+def write_star_fact(m: WarehouseModel, warehouse: Warehouse) -> dict[str, int]:
+    """Publish the star fact partitioned by year and its unresolved rows as a
+    reject table, after checking that every dimension key of the fact resolves.
+    """
+    sm = StarModel(m)
+    fact, rejects = sm.fact_and_rejects()
+    fact = fact.select(*STAR_FACT_COLUMNS, (F.col("date_key") / 10000).cast("int").alias("year"))
+    orphans = {
+        "policy_sk": fact.join(sm.policies.select("policy_sk"), "policy_sk", "left_anti").count(),
+        "customer_sk": fact.join(sm.customers.select("customer_sk"), "customer_sk", "left_anti").count(),
+    }
+    if any(orphans.values()):
+        raise ValueError(f"star fact keys do not resolve: {orphans}")
+    return {
+        "star_fact_policy_txn": warehouse.publish_counted("star_fact_policy_txn", fact, {}, ["year"]),
+        "star_fact_rejects": warehouse.publish_counted("star_fact_rejects", rejects, {}),
+    }
 
 
 def star_report(m: WarehouseModel) -> DataFrame:

@@ -132,3 +132,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def write_batch_once(df: DataFrame, base: str, batch_id: int) -> bool:
+    """Write one micro-batch's output exactly once, never deleting anything.
+
+    Output goes to ``<base>/batch=<id>/attempt=<uuid>``. If an attempt of this
+    batch already committed (it has ``_SUCCESS``), nothing is written, so a
+    batch replayed after a failure adds no rows. An attempt that crashed
+    before committing left only Spark's ``_temporary`` folder, which readers
+    ignore. Returns whether this call wrote the batch.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    p = spark._jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/batch={batch_id}/attempt=*/_SUCCESS")
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.globStatus(p):
+        return False
+    df.write.mode("errorifexists").parquet(f"{base.rstrip('/')}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+    return True
+
+
+def read_batches(spark: SparkSession, base: str) -> DataFrame:
+    """All committed micro-batch outputs under ``base``, without bookkeeping columns."""
+    return spark.read.parquet(base).drop("attempt")

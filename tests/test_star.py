@@ -88,3 +88,14 @@ def test_policy_history_reports_run(spark, sf_small):
     active = ST.active_policies_by_month(m)
     assert active.where("active <= 0").count() == 0
     assert active.count() > 0
+
+
+def test_star_fact_is_published_by_year(spark, sf_small, scratch):
+    from coverhouse.sources.storage import Warehouse
+    m = WarehouseModel(spark, sf_small)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    counts = ST.write_star_fact(m, wh)
+    assert counts["star_fact_policy_txn"] + counts["star_fact_rejects"] == m.feeds.payments.count()
+    import os
+    path = wh.current_path("star_fact_policy_txn").replace("file:", "")
+    assert any(d.startswith("year=") for d in os.listdir(path))

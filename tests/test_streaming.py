@@ -111,3 +111,13 @@ def test_policy_stream_equals_dim_policy(spark, sf_small, scratch):
     src = _split_into_files(m.feeds.policies, "batch_ts", 3, f"{scratch}/src")
     got = drain_policy_stream(spark, src, f"{scratch}/out")
     _same(got, m.dim_policy)
+
+
+def test_replayed_micro_batch_adds_nothing(spark, sf_small, scratch):
+    from coverhouse.sources.storage import read_batches, write_batch_once
+    df = WarehouseModel(spark, sf_small).feeds.payments.limit(20)
+    base = f"{scratch}/out"
+    assert write_batch_once(df, base, 0)
+    assert not write_batch_once(df, base, 0)
+    assert write_batch_once(df, base, 1)
+    assert read_batches(spark, base).count() == 2 * df.count()
