@@ -266,3 +266,39 @@ SELECT CAST(year(Actual_Premium_Paid_Dt) AS INTEGER) AS fiscal_year,
        CAST((month(Actual_Premium_Paid_Dt) - 1) // 3 + 1 AS INTEGER) AS fiscal_quarter,
        sum(premium_paid) AS paid_total, count(*) AS payments
 FROM payment_measures WHERE Actual_Premium_Paid_Dt IS NOT NULL GROUP BY 1, 2""")
+
+
+def premium_reconciliation(m: WarehouseModel) -> DataFrame:
+    """Per policy: the paid-till-date total the source reports on its latest
+    payment line against the premium actually paid on its lines so far.
+
+    Payment lines are counted once (first arrival per txn_id). ``computed_paid``
+    sums the premium of lines with a paid date, reversals included;
+    ``reported_paid`` is ``Premium_Amt_Paid_TillDate`` of the latest line by
+    (received_ts, source_file, line_no). A non-zero ``difference`` flags a
+    feed whose running total drifts from its own payments.
+    """
+    t = first_arrivals(m.staged_transactions).where(F.col("Policy_Id").isNotNull())
+    latest = F.struct("received_ts", "source_file", "line_no")
+    paid = F.col("Actual_Premium_Paid_Dt").isNotNull()
+    per = t.groupBy("Policy_Id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum(F.when(paid, F.col("Premium_Amt"))), F.lit(Decimal("0.00"))).cast("decimal(28,2)")
+        .alias("computed_paid"),
+        F.max_by("Premium_Amt_Paid_TillDate", latest).alias("reported_paid"))
+    return per.withColumn("difference", (F.col("reported_paid") - F.col("computed_paid")).cast("decimal(29,2)"))
+
+
+run_premium_reconciliation = from_folder(premium_reconciliation)
+
+PREMIUM_RECONCILIATION_SQL = with_ctes(*BASE_CTES, body="""
+, once AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY received_ts, source_file, line_no) AS rn
+                 FROM stg_transactions WHERE txn_id IS NOT NULL) WHERE rn = 1
+  UNION ALL SELECT DISTINCT *, 1 FROM stg_transactions WHERE txn_id IS NULL)
+SELECT Policy_Id, count(*) AS lines,
+       CAST(coalesce(sum(Premium_Amt) FILTER (WHERE Actual_Premium_Paid_Dt IS NOT NULL), 0) AS DECIMAL(28,2)) AS computed_paid,
+       arg_max_null(Premium_Amt_Paid_TillDate, (received_ts, source_file, line_no)) AS reported_paid,
+       CAST(arg_max_null(Premium_Amt_Paid_TillDate, (received_ts, source_file, line_no))
+            - coalesce(sum(Premium_Amt) FILTER (WHERE Actual_Premium_Paid_Dt IS NOT NULL), 0) AS DECIMAL(29,2)) AS difference
+FROM once WHERE Policy_Id IS NOT NULL GROUP BY Policy_Id""")

@@ -18,6 +18,7 @@ CASES = [
     (P.top_customers_by_premium, P.TOP_CUSTOMERS_BY_PREMIUM_SQL),
     (P.customer_portfolio, P.CUSTOMER_PORTFOLIO_SQL),
     (P.fiscal_period_totals, P.FISCAL_PERIOD_TOTALS_SQL),
+    (P.premium_reconciliation, P.PREMIUM_RECONCILIATION_SQL),
 ]
 
 
