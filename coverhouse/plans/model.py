@@ -18,6 +18,7 @@ from coverhouse.functions.dates import parse_date_text
 from coverhouse.operators.keys import dense_ids
 from coverhouse.operators.ordering import first_by_order
 from coverhouse.operators.scd2 import current_rows, scd2_history
+from coverhouse.operators.skew import hot_keys, salted_lookup
 from coverhouse.schemas import (
     ADDRESS_COLUMNS, CUSTOMER_STAGED, CUSTOMER_TRACKED, FACT_COLUMNS, POLICY_BUSINESS,
     POLICY_STAGED, TXN_COLUMNS, TXN_DATE_COLUMNS,
@@ -95,21 +96,31 @@ def numbered_regions(addresses: DataFrame) -> DataFrame:
     return dense_ids(firsts, ["_first"], "Region_Id").select("Region", "Region_Id")
 
 
-def transaction_fact(staged_txn: DataFrame, dim_policy: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def transaction_fact(staged_txn: DataFrame, dim_policy: DataFrame, dim_customer: DataFrame,
+                     hot: dict[str, list] | None = None) -> DataFrame:
     """Each staged payment with its policy term and its customer's current region.
 
     Both lookups are unique per key, so the row count is kept; null keys
-    never match. The dimensions grow with the data, so the join strategy is
-    left to the planner (AQE broadcasts them at runtime only when small and
-    splits the partitions of hot customers).
+    never match. The dimensions grow with the data, so they are not
+    broadcast by hint (adaptive execution still broadcasts them at runtime
+    when they prove small). Keys holding a large share of the payments are
+    salted (``operators.skew``), so a fleet customer is spread over many
+    tasks.
     """
+    hot = hot if hot is not None else hot_payment_keys(staged_txn)
     term = dim_policy.select("Policy_Id", "Policy_Term")
     region = current_rows(dim_customer).select("Customer_Id", "Region")
-    return (staged_txn.join(term, "Policy_Id", "left")
-            .join(region, "Customer_Id", "left")
+    with_term = salted_lookup(staged_txn, term, "Policy_Id", hot=hot["Policy_Id"])
+    return (salted_lookup(with_term, region, "Customer_Id", hot=hot["Customer_Id"])
             .select(*FACT_COLUMNS))
 
 
+def hot_payment_keys(staged_txn: DataFrame, min_share: float = 0.01) -> dict[str, list]:
+    """Customers and policies that each carry at least ``min_share`` of the payments."""
+    total = staged_txn.count()
+    return {k: hot_keys(staged_txn, k, min_share, total) for k in ("Customer_Id", "Policy_Id")}
+
+
 class WarehouseModel:
     """Lazily built warehouse layers over one folder of feeds."""
 
@@ -149,9 +160,13 @@ class WarehouseModel:
     def dim_region(self) -> DataFrame:
         return numbered_regions(self.dim_address)
 
+    @functools.cached_property
+    def hot_keys(self) -> dict[str, list]:
+        return hot_payment_keys(self.staged_transactions)
+
     @functools.cached_property
     def fact(self) -> DataFrame:
-        return transaction_fact(self.staged_transactions, self.dim_policy, self.dim_customer)
+        return transaction_fact(self.staged_transactions, self.dim_policy, self.dim_customer, self.hot_keys)
 
     @property
     def current_customers(self) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverhouse.operators.ordering import top_n_per_group
+from coverhouse.operators.skew import salted_lookup
 from coverhouse.plans.model import WarehouseModel, from_folder
 from coverhouse.plans.sql_common import BASE_CTES, with_ctes
 
@@ -148,9 +149,9 @@ def _enriched(m: WarehouseModel, current_only: bool) -> DataFrame:
     policy = m.dim_policy.select("Policy_Id", "Policy_Name", "Policy_Type")
     customers = m.current_customers if current_only else m.dim_customer
     cust = customers.select("Customer_Id", "Customer_Name", "Country", "State", "City", "Postal_Code")
-    fact = m.fact
-    return (fact.join(policy, "Policy_Id", "left")
-            .join(cust, "Customer_Id", "left")
+    fact, hot = m.fact, m.hot_keys
+    with_policy = salted_lookup(fact, policy, "Policy_Id", hot=hot["Policy_Id"])
+    return (salted_lookup(with_policy, cust, "Customer_Id", hot=hot["Customer_Id"])
             .select(*fact.columns, *ENRICH_COLUMNS))
 
 

@@ -41,3 +41,22 @@ def test_scan_prunes_columns(spark, sf_small):
 def test_top_n_is_limited_before_the_shuffle(spark, sf_small):
     plan = _plan(R.policy_type_changes(WarehouseModel(spark, sf_small)))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_hot_customer_is_salted_in_the_fact(spark, sf_small):
+    m = WarehouseModel(spark, sf_small)
+    assert 9000017 in m.hot_keys["Customer_Id"]
+    plan = _plan(m.fact)
+    assert "_salt" in plan
+
+
+def test_salted_lookup_equals_plain_join(spark):
+    from collections import Counter
+    from coverhouse.operators.skew import salted_lookup
+    # made-up rows: key 1 is hot, key 2 cold, key 3 has no lookup row, null never matches
+    facts = spark.createDataFrame([(1, i) for i in range(200)] + [(2, 0), (3, 0), (None, 0)] + [(1, 5)] * 50,
+                                  "k int, v int")
+    lookup = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "k int, name string")
+    got = Counter(tuple(r) for r in salted_lookup(facts, lookup, "k", buckets=7).collect())
+    want = Counter(tuple(r) for r in facts.join(lookup, "k", "left").collect())
+    assert got == want
