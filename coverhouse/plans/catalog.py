@@ -103,3 +103,7 @@ def preview(df: DataFrame, order: list[str], n: int = 200) -> DataFrame:
 run_ad_hoc_sql = from_folder(ad_hoc_sql)
 run_list_warehouse_tables = from_folder(list_warehouse_tables)
 run_export_table_csv = from_folder(export_table_csv)
+
+
+# Reference SQL (DuckDB, over the raw feeds).
+EXPORT_TABLE_CSV_SQL = f"SELECT {', '.join(EXPORT_COLUMNS)} FROM customer_feed"

@@ -376,3 +376,7 @@ WHERE Customer_Id IS NOT NULL AND Customer_Id NOT IN (SELECT Customer_Id FROM di
 UNION ALL
 SELECT 'policy_customer', CAST(Customer_Id AS VARCHAR), count(*) FROM dim_policy
 WHERE Customer_Id IS NOT NULL AND Customer_Id NOT IN (SELECT Customer_Id FROM dim_customer) GROUP BY Customer_Id""")
+
+SURROGATE_KEYS_SQL = with_ctes(*BASE_CTES, body="""
+SELECT Customer_Id, version, row_number() OVER (ORDER BY valid_from, Customer_Id, version) AS customer_sk
+FROM dim_customer""")

@@ -289,3 +289,8 @@ FROM stg_policies WHERE Policy_Id IS NOT NULL GROUP BY Policy_Id, batch_ts HAVIN
 
 PREVIEW_TABLE_SQL = """
 SELECT * FROM premium_txn ORDER BY source_file ASC NULLS LAST, line_no ASC NULLS LAST, txn_id ASC NULLS LAST LIMIT 200"""
+
+ROW_HASH_SQL = with_ctes(STAGED_CUSTOMERS_CTE, body="SELECT source_file, line_no, Customer_Id, sha256(concat_ws('|', "
+                         + ", ".join(f"CASE WHEN {c} IS NULL THEN '~' ELSE CAST(length(CAST({c} AS VARCHAR)) AS VARCHAR)"
+                                     f" || ':' || CAST({c} AS VARCHAR) END" for c in CUSTOMER_TRACKED)
+                         + ")) AS row_hash FROM stg_customers")

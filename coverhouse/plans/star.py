@@ -19,7 +19,9 @@ from coverhouse.operators.ordering import first_by_order
 from coverhouse.operators.scd2 import scd2_history, scd2_row_states
 from coverhouse.plans.model import WarehouseModel, from_folder
 from coverhouse.plans.payments import MEASURE_COLUMNS, fiscal_period, measures
-from coverhouse.plans.sql_common import BASE_CTES, STAGED_CUSTOMERS_CTE, STAGED_TRANSACTIONS_CTE, with_ctes
+from coverhouse.plans.sql_common import (
+    BASE_CTES, STAGED_CUSTOMERS_CTE, STAGED_POLICIES_CTE, STAGED_TRANSACTIONS_CTE, with_ctes,
+)
 from coverhouse.schemas import ADDRESS_COLUMNS
 from coverhouse.sources.feeds import file_position
 from coverhouse.sources.storage import Warehouse
@@ -297,7 +299,7 @@ def premium_changes(m: WarehouseModel) -> DataFrame:
     pairs = _policy_pairs(scd2_policy(m))
     old, new = F.col("prev_premium"), F.col("premium_amount")
     rerated = pairs.where(old.isNotNull() & new.isNotNull() & (old > 0) & (new > 0) & (old != new))
-    change = ((new - old) / old * 100).cast("double")
+    change = (new.cast("double") - old.cast("double")) / old.cast("double") * 100
     return (rerated.groupBy("policy_type_sk", F.year("effective_from").alias("year"))
             .agg(F.count(F.lit(1)).alias("changes"), F.avg(change).alias("avg_change_pct")))
 
@@ -397,3 +399,49 @@ t AS (SELECT source_file, line_no, Customer_Id, coalesce(Actual_Premium_Paid_Dt,
       FROM stg_transactions WHERE Customer_Id IS NOT NULL AND coalesce(Actual_Premium_Paid_Dt, Next_Premium_Dt) IS NOT NULL)
 SELECT t.source_file, t.line_no, t.Customer_Id, t.txn_date, v2.version, v2.Region
 FROM t LEFT JOIN v2 ON t.Customer_Id = v2.Customer_Id AND v2.ef <= t.txn_date AND (v2.t IS NULL OR t.txn_date < v2.t)""")
+
+
+# The policy history without its surrogate and customer keys, for the
+# reference SQL of the reports built on it.
+_POLICY_TRACKED_SQL = ["Policy_Name", "policy_type_sk", "Policy_Term", "Policy_Start_Dt", "Policy_End_Dt",
+                       "Policy_Status", "premium_amount"]
+_POLICY_CHANGED = " OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in _POLICY_TRACKED_SQL)
+
+POLICY_HISTORY_CTES = (f"""
+pt AS ({STAR_POLICY_TYPE_SQL}),
+sp AS (SELECT s.*, pt.policy_type_sk, CAST(s.Premium_Amt AS DECIMAL(18,2)) AS premium_amount
+       FROM stg_policies s LEFT JOIN pt ON upper(trim(s.Policy_Type)) = pt.policy_type_code
+       WHERE s.Policy_Id IS NOT NULL),
+pch AS (SELECT *, row_number() OVER w AS rn, ({_POLICY_CHANGED}) AS changed FROM sp
+        WINDOW w AS (PARTITION BY Policy_Id ORDER BY batch_ts, source_file, line_no)),
+policy_hist AS (
+  SELECT Policy_Id AS policy_id, CAST(row_number() OVER k AS INTEGER) AS version, policy_type_sk,
+         Policy_Status AS status, premium_amount, CAST(batch_ts AS DATE) AS effective_from,
+         CAST(lead(batch_ts) OVER k AS DATE) AS effective_to
+  FROM pch WHERE rn = 1 OR changed
+  WINDOW k AS (PARTITION BY Policy_Id ORDER BY batch_ts, source_file, line_no)),
+pairs AS (
+  SELECT n.*, o.premium_amount AS old_premium, o.status AS old_status
+  FROM policy_hist n JOIN policy_hist o ON n.policy_id = o.policy_id AND n.version = o.version + 1)""")
+
+PREMIUM_CHANGES_SQL = f"""WITH {STAGED_POLICIES_CTE}, {POLICY_HISTORY_CTES}
+SELECT policy_type_sk, CAST(year(effective_from) AS INTEGER) AS year, count(*) AS changes,
+       avg((CAST(premium_amount AS DOUBLE) - CAST(old_premium AS DOUBLE)) / CAST(old_premium AS DOUBLE) * 100)
+         AS avg_change_pct
+FROM pairs WHERE old_premium > 0 AND premium_amount > 0 AND old_premium <> premium_amount
+GROUP BY 1, 2"""
+
+POLICY_STATUS_HISTORY_SQL = f"""WITH {STAGED_POLICIES_CTE}, {POLICY_HISTORY_CTES}
+SELECT policy_type_sk, old_status AS from_status, status AS to_status, count(*) AS transitions,
+       count(DISTINCT policy_id) AS policies
+FROM pairs WHERE old_status IS DISTINCT FROM status GROUP BY 1, 2, 3"""
+
+ACTIVE_POLICIES_BY_MONTH_SQL = f"""WITH {STAGED_POLICIES_CTE}, {POLICY_HISTORY_CTES},
+months AS (
+  SELECT CAST(last_day(m) AS DATE) AS month_end FROM
+    (SELECT date_trunc('month', min(batch_ts AT TIME ZONE 'UTC')) AS lo,
+            date_trunc('month', max(batch_ts AT TIME ZONE 'UTC')) AS hi FROM policy_feed) b,
+    generate_series(b.lo, b.hi, INTERVAL 1 MONTH) AS g(m))
+SELECT month_end, policy_type_sk, count(DISTINCT policy_id) AS active
+FROM months JOIN policy_hist ON effective_from <= month_end AND (effective_to IS NULL OR month_end < effective_to)
+WHERE status = 'Active' GROUP BY 1, 2"""

@@ -24,6 +24,8 @@ CASES = [
     (S.policy_type_conflicts, S.POLICY_TYPE_CONFLICTS_SQL),
     (S.conflicting_policy_rows, S.CONFLICTING_POLICY_ROWS_SQL),
     (S.preview_table, S.PREVIEW_TABLE_SQL),
+    (S.row_hash, S.ROW_HASH_SQL),
+    (D.surrogate_keys, D.SURROGATE_KEYS_SQL),
     (D.scd2_customer, D.SCD2_CUSTOMER_SQL),
     (D.dim_policy, D.DIM_POLICY_SQL),
     (D.dim_policy_type, D.DIM_POLICY_TYPE_SQL),

@@ -99,3 +99,12 @@ def test_star_fact_is_published_by_year(spark, sf_small, scratch):
     import os
     path = wh.current_path("star_fact_policy_txn").replace("file:", "")
     assert any(d.startswith("year=") for d in os.listdir(path))
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_policy_history_reports_match_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    m, con = WarehouseModel(spark, path), duck(path)
+    assert_same_rows(ST.premium_changes(m), con, ST.PREMIUM_CHANGES_SQL, float_cols=(3,))
+    assert_same_rows(ST.policy_status_history(m), con, ST.POLICY_STATUS_HISTORY_SQL)
+    assert_same_rows(ST.active_policies_by_month(m), con, ST.ACTIVE_POLICIES_BY_MONTH_SQL)
