@@ -7,13 +7,17 @@ interrupted write therefore never replaces good data, reading a table while
 it is being rewritten is safe, and nothing is ever deleted.
 
 Small per-snapshot facts (the last applied batch of a dimension, its largest
-surrogate key) are stored as a one-row table under ``<root>/<name>/_meta``
-before the data, so a published snapshot always has them.
+surrogate key, the load that wrote it) are a JSON file per snapshot under
+``<root>/<name>/_meta``, written under a temporary name and renamed into
+place, and read without starting a Spark job.
 """
 
 from __future__ import annotations
 
+import datetime
+import json
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,8 +77,7 @@ class Warehouse:
         version = self._next_version(name)
         path = f"{self.root}/{name}/v{version:06d}"
         if meta is not None:
-            row = self.spark.createDataFrame([tuple(meta.values())], list(meta.keys()))
-            row.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{name}/_meta/v{version:06d}")
+            self._write_meta(name, version, meta)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -96,20 +99,40 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         rows = self.spark.read.parquet(path).count()
-        info = {**meta, "rows": rows}
-        row = self.spark.createDataFrame([tuple(info.values())], list(info.keys()))
-        row.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{name}/_meta/v{version:06d}")
+        self._write_meta(name, version, {**meta, "rows": rows})
         return rows
 
+    def _write_meta(self, name: str, version: int, meta: dict) -> None:
+        def encode(v):
+            return {"__ts__": v.isoformat()} if isinstance(v, datetime.datetime) else v
+        text = json.dumps({k: encode(v) for k, v in meta.items()})
+        final = self._path(f"{self.root}/{name}/_meta/v{version:06d}.json")
+        tmp = self._path(f"{self.root}/{name}/_meta/.v{version:06d}-{uuid.uuid4().hex}.tmp")
+        fs = self._fs()
+        out = fs.create(tmp, False)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+        if not fs.rename(tmp, final):
+            raise OSError(f"could not publish bookkeeping for {name} v{version}")
+
     def meta(self, name: str) -> dict | None:
+        """Bookkeeping of the current snapshot, or None if it has none."""
         versions = self._versions(name)
         if not versions:
             return None
-        path = f"{self.root}/{name}/_meta/v{versions[-1]:06d}"
-        if not self._fs().exists(self._path(f"{path}/_SUCCESS")):
+        path = self._path(f"{self.root}/{name}/_meta/v{versions[-1]:06d}.json")
+        fs = self._fs()
+        if not fs.exists(path):
             return None
-        row = self.spark.read.parquet(path).first()
-        return row.asDict() if row else None
+        stream = fs.open(path)
+        try:
+            raw = bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+        def decode(v):
+            return datetime.datetime.fromisoformat(v["__ts__"]) if isinstance(v, dict) and "__ts__" in v else v
+        return {k: decode(v) for k, v in json.loads(raw).items()}
 
     def tables(self) -> list[str]:
         statuses = self._fs().globStatus(self._path(f"{self.root}/*/v*/_SUCCESS"))
