@@ -20,7 +20,7 @@ from coverhouse.operators.scd2 import current_rows, validity_condition
 from coverhouse.plans.model import WarehouseModel, customer_history, from_folder
 from coverhouse.plans.sql_common import BASE_CTES, TRACKED, with_ctes
 from coverhouse.schemas import CUSTOMER_TRACKED
-from coverhouse.sources.storage import Warehouse
+from coverhouse.sources.storage import Warehouse, path_exists, read_batches, write_batch_once
 
 
 def scd2_customer(m: WarehouseModel) -> DataFrame:
@@ -49,50 +49,65 @@ def fact_policy_txn(m: WarehouseModel) -> DataFrame:
 
 # ---------------------------------------------------------------- loading
 
-DIM_CUSTOMER = "dim_customer"
+DIM_CUSTOMER_CURRENT = "dim_customer_current"
+DIM_CUSTOMER_CLOSED = "dim_customer_closed"
 CUSTOMER_REJECTS = "customer_null_key_rejects"
+SK_ORDER = ["valid_from", "Customer_Id", "version"]
 
 
 def apply_customer_batches(warehouse: Warehouse, staged: DataFrame) -> dict:
     """Merge staged customer batches into the published customer dimension.
 
-    A missing dimension counts as empty. Null keys go to a reject table.
-    Batches must all be later than the last applied batch, else nothing is
-    written. The new snapshot keeps surrogate keys (``customer_sk``) of old
-    versions and numbers new versions above the largest key so far.
-    Returns the snapshot's bookkeeping (last batch, largest key, row count).
+    The dimension is kept in two parts. Closed versions never change again,
+    so each merge only appends the versions it closed (an append-only folder
+    written once per merge); the current versions, one per customer, are a
+    snapshot replaced by each merge. A merge therefore costs the current rows
+    plus the batch, not the whole history.
+
+    A missing dimension counts as empty. Null keys go to an append-only
+    reject table. Batches must all be later than the last applied batch,
+    else nothing is written. Surrogate keys (``customer_sk``) of existing
+    versions stay; new versions are numbered above the largest key so far,
+    in (batch, key, version) order. Returns the merge's bookkeeping.
     """
-    meta = warehouse.meta(DIM_CUSTOMER) or {}
+    meta = warehouse.meta(DIM_CUSTOMER_CURRENT) or {}
     last_batch = meta.get("last_batch")
     bounds = staged.agg(F.min("batch_ts").alias("lo"), F.max("batch_ts").alias("hi")).first()
     if bounds["lo"] is None:
         return meta
     if last_batch is not None and bounds["lo"] <= last_batch:
         raise ValueError(f"batch {bounds['lo']} is not later than the last applied batch {last_batch}")
+    merge_id = int(bounds["hi"].strftime("%Y%m%d%H%M%S%f"))
+    root = warehouse.root
+    write_batch_once(staged.where(F.col("Customer_Id").isNull()), f"{root}/{CUSTOMER_REJECTS}", merge_id)
 
-    rejects = staged.where(F.col("Customer_Id").isNull())
-    if warehouse.exists(CUSTOMER_REJECTS):
-        rejects = warehouse.read(CUSTOMER_REJECTS).unionByName(rejects)
-    warehouse.publish(CUSTOMER_REJECTS, rejects)
-
-    if warehouse.exists(DIM_CUSTOMER):
-        old = warehouse.read(DIM_CUSTOMER)
-        closed = old.where(F.col("is_current") == 0)
-        seed = current_rows(old)
+    if warehouse.exists(DIM_CUSTOMER_CURRENT):
+        seed = warehouse.read(DIM_CUSTOMER_CURRENT)
         merged = customer_history(staged, seed=seed.drop("customer_sk"))
-        keyed = merged.join(seed.select("Customer_Id", "version", "customer_sk"),
-                            ["Customer_Id", "version"], "left")
+        keyed = merged.join(seed.select("Customer_Id", "version", "customer_sk"), ["Customer_Id", "version"], "left")
         fresh = keyed.where(F.col("customer_sk").isNull()).drop("customer_sk")
         kept = keyed.where(F.col("customer_sk").isNotNull())
-        numbered = keys_above(old, "customer_sk", fresh, ["valid_from", "Customer_Id", "version"])
-        dim = closed.unionByName(kept).unionByName(numbered.select(*kept.columns))
+        numbered = dense_ids(fresh, SK_ORDER, "customer_sk", start=int(meta.get("max_key", 0)) + 1)
+        versions = kept.unionByName(numbered.select(*kept.columns))
     else:
-        merged = customer_history(staged)
-        dim = keys_above(None, "customer_sk", merged, ["valid_from", "Customer_Id", "version"])
-    top = dim.agg(F.max("customer_sk").alias("k"), F.count(F.lit(1)).alias("n")).first()
-    info = {"last_batch": bounds["hi"], "max_key": int(top["k"] or 0), "rows": int(top["n"])}
-    warehouse.publish(DIM_CUSTOMER, dim, meta=info)
-    return info
+        versions = dense_ids(customer_history(staged), SK_ORDER, "customer_sk", start=1)
+    versions = versions.checkpoint(eager=True)
+    write_batch_once(versions.where(F.col("is_current") == 0), f"{root}/{DIM_CUSTOMER_CLOSED}", merge_id)
+    top = versions.agg(F.max("customer_sk").alias("k")).first()["k"]
+    info = {"last_batch": bounds["hi"], "max_key": int(max(top or 0, meta.get("max_key", 0)))}
+    rows = warehouse.publish_counted(DIM_CUSTOMER_CURRENT, versions.where(F.col("is_current") == 1), info)
+    return {**info, "current_rows": rows}
+
+
+def customer_dimension(warehouse: Warehouse) -> DataFrame:
+    """The merged customer dimension: every closed version plus the current ones."""
+    spark = warehouse.spark
+    closed_dir = f"{warehouse.root}/{DIM_CUSTOMER_CLOSED}"
+    current = warehouse.read_or_empty(DIM_CUSTOMER_CURRENT, CUSTOMER_DIM_SCHEMA)
+    if not path_exists(spark, closed_dir):
+        return current
+    closed = read_batches(spark, closed_dir).drop("batch")
+    return closed.select(*current.columns).unionByName(current)
 
 
 def surrogate_keys(m: WarehouseModel) -> DataFrame:

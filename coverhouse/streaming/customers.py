@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverhouse.plans.dimensions import DIM_CUSTOMER, apply_customer_batches
+from coverhouse.plans.dimensions import DIM_CUSTOMER_CURRENT, apply_customer_batches, customer_dimension
 from coverhouse.plans.model import stage_customer_rows
 from coverhouse.schemas import CUSTOMER_FEED_DDL, CUSTOMER_TRACKED
 from coverhouse.session import scratch_dir
@@ -15,7 +15,7 @@ from coverhouse.streaming.payments import table_stream_path
 
 def _apply(warehouse: Warehouse):
     def process(batch: DataFrame, batch_id: int) -> None:
-        meta = warehouse.meta(DIM_CUSTOMER) or {}
+        meta = warehouse.meta(DIM_CUSTOMER_CURRENT) or {}
         last = meta.get("last_batch")
         rows = batch if last is None else batch.where(F.col("batch_ts") > F.lit(last))
         staged = stage_customer_rows(rows)
@@ -40,7 +40,7 @@ def drain_customer_stream(spark: SparkSession, source: str, warehouse_root: str,
          .option("checkpointLocation", f"{warehouse_root.rstrip('/')}/_checkpoint_customers")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return warehouse.read(DIM_CUSTOMER)
+    return customer_dimension(warehouse)
 
 
 def run_stream_customer_scd2(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -43,10 +43,10 @@ def test_incremental_merge_equals_full_rebuild(spark, odd_dir, scratch):
     cut = batches[len(batches) // 2]
     wh = Warehouse(spark, f"{scratch}/wh")
     first = D.apply_customer_batches(wh, staged.where(F.col("batch_ts") <= cut))
-    closed_before = wh.read("dim_customer").where("is_current = 0")
+    closed_before = D.customer_dimension(wh).where("is_current = 0")
     closed_rows = Counter(rows_of_spark(closed_before))
     D.apply_customer_batches(wh, staged.where(F.col("batch_ts") > cut))
-    dim = wh.read("dim_customer")
+    dim = D.customer_dimension(wh)
     assert Counter(rows_of_spark(dim.drop("customer_sk"))) == Counter(rows_of_spark(m.dim_customer))
     # closed versions never change, and keep their keys
     assert closed_rows - Counter(rows_of_spark(dim)) == Counter()
@@ -58,5 +58,6 @@ def test_incremental_merge_equals_full_rebuild(spark, odd_dir, scratch):
     import pytest
     with pytest.raises(ValueError):
         D.apply_customer_batches(wh, staged.where(F.col("batch_ts") <= cut))
-    rejects = wh.read(D.CUSTOMER_REJECTS)
+    from coverhouse.sources.storage import read_batches
+    rejects = read_batches(spark, f"{scratch}/wh/{D.CUSTOMER_REJECTS}")
     assert rejects.count() == staged.where("Customer_Id is null").count()
