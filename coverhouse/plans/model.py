@@ -18,7 +18,7 @@ from coverhouse.functions.dates import parse_date_text
 from coverhouse.operators.keys import dense_ids
 from coverhouse.operators.ordering import first_by_order
 from coverhouse.operators.scd2 import current_rows, scd2_history
-from coverhouse.operators.skew import hot_keys, salted_lookup
+from coverhouse.operators.skew import salted_lookup
 from coverhouse.schemas import (
     ADDRESS_COLUMNS, CUSTOMER_STAGED, CUSTOMER_TRACKED, FACT_COLUMNS, POLICY_BUSINESS,
     POLICY_STAGED, TXN_COLUMNS, TXN_DATE_COLUMNS,
@@ -116,9 +116,21 @@ def transaction_fact(staged_txn: DataFrame, dim_policy: DataFrame, dim_customer:
 
 
 def hot_payment_keys(staged_txn: DataFrame, min_share: float = 0.01) -> dict[str, list]:
-    """Customers and policies that each carry at least ``min_share`` of the payments."""
+    """Customers and policies that each carry at least ``min_share`` of the payments.
+
+    Both key columns are counted in one grouping-sets aggregation (one
+    map-side-combined shuffle); at most ``1 / min_share`` keys of each kind
+    qualify, so the result is small.
+    """
     total = staged_txn.count()
-    return {k: hot_keys(staged_txn, k, min_share, total) for k in ("Customer_Id", "Policy_Id")}
+    if total == 0:
+        return {"Customer_Id": [], "Policy_Id": []}
+    keys = staged_txn.select(F.col("Customer_Id").alias("c"), F.col("Policy_Id").alias("p"))
+    counted = (keys.groupingSets([["c"], ["p"]], "c", "p")
+               .agg(F.grouping_id().alias("g"), F.count(F.lit(1)).alias("n")))
+    hot = counted.where((F.col("n") >= F.lit(min_share * total)) & F.coalesce("c", "p").isNotNull()).collect()
+    return {"Customer_Id": [int(r.c) for r in hot if r.g == 1],
+            "Policy_Id": [r.p for r in hot if r.g == 2]}
 
 
 class WarehouseModel:
