@@ -128,7 +128,8 @@ def hot_payment_keys(staged_txn: DataFrame, min_share: float = 0.01) -> dict[str
     keys = staged_txn.select(F.col("Customer_Id").alias("c"), F.col("Policy_Id").alias("p"))
     counted = (keys.groupingSets([["c"], ["p"]], "c", "p")
                .agg(F.grouping_id().alias("g"), F.count(F.lit(1)).alias("n")))
-    hot = counted.where((F.col("n") >= F.lit(min_share * total)) & F.coalesce("c", "p").isNotNull()).collect()
+    present = ((F.col("g") == 1) & F.col("c").isNotNull()) | ((F.col("g") == 2) & F.col("p").isNotNull())
+    hot = counted.where((F.col("n") >= F.lit(min_share * total)) & present).collect()
     return {"Customer_Id": [int(r.c) for r in hot if r.g == 1],
             "Policy_Id": [r.p for r in hot if r.g == 2]}
 
