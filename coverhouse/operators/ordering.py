@@ -13,10 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _cols(names: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in names]
-
-
 def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    values: Sequence[str], order_out: bool = False) -> DataFrame:
     """One row per ``keys`` group: the ``values`` of the row smallest in ``order``.

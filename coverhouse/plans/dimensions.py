@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coverhouse.operators.keys import dense_ids, keys_above
-from coverhouse.operators.scd2 import current_rows, validity_condition
+from coverhouse.operators.keys import dense_ids
+from coverhouse.operators.scd2 import validity_condition
 from coverhouse.plans.model import WarehouseModel, customer_history, from_folder
 from coverhouse.plans.sql_common import BASE_CTES, TRACKED, with_ctes
 from coverhouse.schemas import CUSTOMER_TRACKED

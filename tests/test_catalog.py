@@ -5,8 +5,6 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
-
 from coverhouse.plans import catalog as C
 from coverhouse.plans.model import WarehouseModel
 from coverhouse.plans.staging import write_raw_feeds

@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from coverhouse.functions import (
     date_text_class, fill_nulls_by_type, first_word, last_word, parse_date_text, region_code,
     row_fingerprint, title_case_canonical,
