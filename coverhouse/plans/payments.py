@@ -141,16 +141,26 @@ def top_customers_by_premium(m: WarehouseModel, k: int = 100) -> DataFrame:
     """The ``k`` customers with the largest premium paid, ties at the boundary kept.
 
     The k-th largest total is found with a distributed top-k (each partition
-    keeps k rows), then every customer at or above it is ranked; only that
-    small set passes through a global window.
+    keeps k rows). Every customer at or above it is kept, however many tie.
+    Ranks come from the distinct totals of that set: at most k distinct
+    values can lie at or above the k-th largest, so ranking them takes one
+    bounded window, and the rank table joined back has at most k rows.
     """
     totals = (measures(m.staged_transactions, with_instalments=False)
               .where(F.col("Customer_Id").isNotNull())
               .groupBy("Customer_Id").agg(F.sum("premium_paid").alias("paid_total")))
     top = totals.where(F.col("paid_total").isNotNull()).orderBy(F.col("paid_total").desc()).limit(k)
     bound = top.agg(F.min("paid_total").alias("b"), F.count(F.lit(1)).alias("n")).first()
-    keep = totals if bound["n"] < k else totals.where(F.col("paid_total") >= F.lit(bound["b"]))
-    ranked = keep.withColumn("rank", F.rank().over(Window.orderBy(F.col("paid_total").desc_nulls_last())).cast("int"))
+    if bound["n"] < k:
+        keep = totals
+    else:
+        keep = totals.where(F.col("paid_total") >= F.lit(bound["b"]))
+    values = keep.groupBy("paid_total").agg(F.count(F.lit(1)).alias("_n"))
+    larger = Window.orderBy(F.col("paid_total").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = values.select(F.col("paid_total").alias("_total"),
+                          (F.coalesce(F.sum("_n").over(larger), F.lit(0)) + 1).cast("int").alias("rank"))
+    ranked = (keep.join(F.broadcast(ranks), F.col("paid_total").eqNullSafe(F.col("_total")))
+              .select("Customer_Id", "paid_total", "rank"))
     return ranked.where(F.col("rank") <= k)
 
 

@@ -48,3 +48,16 @@ def test_late_fee_rounds_to_cents(spark, sf_small):
     assert bad.count() == 0
     assert pm.where((F.col("payment_status") == "LATE") & (F.col("late_fee") == 0)
                     & (F.abs(F.col("transaction_amount")) * F.col("days_late") >= 10)).count() == 0
+
+
+def test_top_customers_keeps_every_tie(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal as D
+    from coverhouse.schemas import PAYMENT_FEED_DDL
+    # made-up payments: customer 1 paid 100, customers 2-4 paid 50 each, customer 5 paid 10
+    paid = [(1, "100.00"), (2, "50.00"), (3, "25.00"), (3, "25.00"), (4, "50.00"), (5, "10.00")]
+    rows = [(f"T{i}", c, "P1", "2013-01-01", "2013-02-01", "2013-02-01", D(a), D(a), D("1000.00"), "Card",
+             dt.datetime(2013, 2, 2), "payments_US_East_20130202_000.csv", i) for i, (c, a) in enumerate(paid)]
+    spark.createDataFrame(rows, PAYMENT_FEED_DDL).write.parquet(f"{tmp_path}/premium_txn.parquet")
+    got = sorted(tuple(r) for r in P.top_customers_by_premium(WarehouseModel(spark, str(tmp_path)), k=2).collect())
+    assert got == [(1, D("100.00"), 1), (2, D("50.00"), 2), (3, D("50.00"), 2), (4, D("50.00"), 2)]
