@@ -3,33 +3,65 @@ windows over growing data, and column pruning at the scan."""
 
 from __future__ import annotations
 
-import re
-
 import pytest
 
 from coverhouse.plans import dimensions as D
 from coverhouse.plans import payments as P
 from coverhouse.plans import reports as R
 from coverhouse.plans import staging as S
+from coverhouse.plans import star as ST
 from coverhouse.plans.model import WarehouseModel
 
 BUILDS = [R.policy_type_changes, R.policy_type_changes_by_policy, R.total_by_customer, R.total_auto,
           R.total_region_term_year, R.marital_status_changes, R.enriched_transactions, D.scd2_customer,
           D.fact_policy_txn, D.customer_changes_per_batch, D.region_moves, P.payment_measures,
-          P.late_payment_summary, P.running_premium_by_policy, S.stage_customers, S.load_audit_counts]
+          P.late_payment_summary, P.running_premium_by_policy, S.stage_customers, S.load_audit_counts,
+          ST.point_in_time_customer, ST.star_fact, ST.active_policies_by_month, P.top_customers_by_premium]
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _global_windows(plan: str) -> int:
+    """Window operators with an order but no partition spec.
+
+    A window prints its expressions, then its partition and order lists,
+    leaving out empty ones; two groups ending in an ordering mean there is
+    no partition spec.
+    """
+    found = 0
+    for line in plan.split("\n"):
+        if "Window [" not in line or "WindowGroupLimit" in line:
+            continue
+        rest = line[line.index("Window [") + len("Window "):]
+        groups, depth, start = [], 0, 0
+        for i, ch in enumerate(rest):
+            if ch in "[(":
+                if depth == 0:
+                    start = i
+                depth += 1
+            elif ch in "])":
+                depth -= 1
+                if depth == 0:
+                    groups.append(rest[start:i + 1])
+        if len(groups) == 2 and (" ASC" in groups[1] or " DESC" in groups[1]):
+            found += 1
+    return found
+
+
+# Global windows allowed because their input is bounded: the rank table of
+# the top-k report has at most k rows.
+BOUNDED_GLOBAL_WINDOWS = {"top_customers_by_premium": 1}
+
+
 @pytest.mark.parametrize("build", BUILDS, ids=[b.__name__ for b in BUILDS])
 def test_plan_shape(spark, sf_small, build):
     plan = _plan(build(WarehouseModel(spark, sf_small)))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    # a window with an empty partition spec would run in one task
-    assert not re.search(r"Window \[.*\], \[\], \[", plan)
+    # a window without a partition spec runs in one task
+    assert _global_windows(plan) == BOUNDED_GLOBAL_WINDOWS.get(build.__name__, 0)
 
 
 def test_scan_prunes_columns(spark, sf_small):
