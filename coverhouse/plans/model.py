@@ -97,7 +97,8 @@ def numbered_regions(addresses: DataFrame) -> DataFrame:
 
 
 def transaction_fact(staged_txn: DataFrame, dim_policy: DataFrame, dim_customer: DataFrame,
-                     hot: dict[str, list] | None = None) -> DataFrame:
+                     hot: dict[str, list] | None = None, dim_address: DataFrame | None = None,
+                     dim_region: DataFrame | None = None) -> DataFrame:
     """Each staged payment with its policy term and its customer's current region.
 
     Both lookups are unique per key, so the row count is kept; null keys
@@ -111,8 +112,24 @@ def transaction_fact(staged_txn: DataFrame, dim_policy: DataFrame, dim_customer:
     term = dim_policy.select("Policy_Id", "Policy_Term")
     region = current_rows(dim_customer).select("Customer_Id", "Region")
     with_term = salted_lookup(staged_txn, term, "Policy_Id", hot=hot["Policy_Id"])
-    return (salted_lookup(with_term, region, "Customer_Id", hot=hot["Customer_Id"])
-            .select(*FACT_COLUMNS))
+    if dim_address is None and dim_region is None:
+        return (salted_lookup(with_term, region, "Customer_Id", hot=hot["Customer_Id"])
+                .select(*FACT_COLUMNS))
+    # With ids: the customer's current address picks up Address_Id (nulls
+    # match nulls on all five parts) and its region Region_Id.
+    address = current_rows(dim_customer).select("Customer_Id", *ADDRESS_COLUMNS)
+    fact = salted_lookup(with_term, address, "Customer_Id", hot=hot["Customer_Id"])
+    extra = []
+    if dim_address is not None:
+        a = dim_address.select(*[F.col(c).alias(f"_a_{c}") for c in ADDRESS_COLUMNS], "Address_Id")
+        cond = [fact[c].eqNullSafe(a[f"_a_{c}"]) for c in ADDRESS_COLUMNS]
+        fact = fact.join(a, cond, "left").drop(*[f"_a_{c}" for c in ADDRESS_COLUMNS])
+        extra.append("Address_Id")
+    if dim_region is not None:
+        r = dim_region.select(F.col("Region").alias("_r_Region"), "Region_Id")
+        fact = fact.join(r, fact["Region"].eqNullSafe(r["_r_Region"]), "left").drop("_r_Region")
+        extra.append("Region_Id")
+    return fact.select(*FACT_COLUMNS, *extra)
 
 
 def hot_payment_keys(staged_txn: DataFrame, min_share: float = 0.01) -> dict[str, list]:

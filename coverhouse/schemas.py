@@ -69,3 +69,28 @@ PAYMENT_FEED_DDL = ("txn_id string, Customer_Id bigint, Policy_Id string, Policy
                     "Next_Premium_Dt string, Actual_Premium_Paid_Dt string, Premium_Amt decimal(15,2), "
                     "Premium_Amt_Paid_TillDate decimal(18,2), Total_Policy_Amt decimal(18,2), "
                     "payment_method string, received_ts timestamp, source_file string, line_no bigint")
+
+# Declared layouts of the star schema's tables, for creating them empty.
+STAR_TABLE_DDL = {
+    "dim_date": "date_key int, date date, day int, month int, month_name string, quarter int, year int, "
+                "is_weekend int, fiscal_year int",
+    "star_region": "region_sk bigint, region_code string, region_name string, country string",
+    "star_policy_type": "policy_type_sk bigint, policy_type_code string, policy_type_name string, "
+                        "description string",
+    "dim_address_scd": "address_sk bigint, address_id string, version int, country string, region string, "
+                       "state string, city string, postal_code string, full_address string, region_sk bigint, "
+                       "effective_from date, effective_to date, is_current int",
+    "dim_customer_scd": "customer_sk bigint, customer_id bigint, version int, first_name string, "
+                        "last_name string, gender string, date_of_birth date, segment string, "
+                        "marital_status string, address_sk bigint, effective_from date, effective_to date, "
+                        "is_current int, source_region string, source_file string",
+    "dim_policy_scd": "policy_sk bigint, policy_id string, version int, policy_name string, "
+                      "policy_type_sk bigint, term string, start_date date, completion_date date, status string, "
+                      "customer_id bigint, customer_sk bigint, premium_amount decimal(18,2), "
+                      "effective_from date, effective_to date, is_current int",
+    "star_fact_policy_txn": "fact_txn_sk bigint, txn_id string, policy_sk bigint, customer_sk bigint, "
+                            "date_key int, region_sk bigint, policy_type_sk bigint, installment_number int, "
+                            "transaction_amount decimal(18,2), policy_amount decimal(18,2), "
+                            "premium_paid decimal(18,2), late_fee decimal(18,2), days_late int, "
+                            "payment_status string, payment_method string, is_reversal int",
+}

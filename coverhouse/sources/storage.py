@@ -180,3 +180,17 @@ def write_batch_once(df: DataFrame, base: str, batch_id: int) -> bool:
 def read_batches(spark: SparkSession, base: str) -> DataFrame:
     """All committed micro-batch outputs under ``base``, without bookkeeping columns."""
     return spark.read.parquet(base).drop("attempt")
+
+
+def create_tables(warehouse: Warehouse, layouts: dict[str, str]) -> list[str]:
+    """Publish an empty, typed first snapshot for each table that has none.
+
+    ``layouts`` maps table names to DDL column lists. Existing tables are
+    left alone. Returns the names created.
+    """
+    created = []
+    for name, ddl in layouts.items():
+        if not warehouse.exists(name):
+            warehouse.publish(name, warehouse.spark.createDataFrame([], ddl))
+            created.append(name)
+    return created
