@@ -337,7 +337,43 @@ def active_policies_by_month(m: WarehouseModel) -> DataFrame:
     return valid.groupBy("month_end", "policy_type_sk").agg(F.count_distinct("policy_id").alias("active"))
 
 
+def lapse_rate_by_type(m: WarehouseModel) -> DataFrame:
+    """Per policy type and calendar year: policies exposed in status 'Active'
+    at some point of the year, those whose history moved from Active to
+    Lapsed in the year (the lapsing version's start date), and their ratio.
+
+    Exposure expands each Active version over the years it covers, which is
+    at most the policy's lifetime in years; the last batch date closes open
+    versions.
+    """
+    history = scd2_policy(m)
+    b = m.feeds.policies.agg(F.max("batch_ts").alias("hi")).first()["hi"]
+    if b is None:
+        return m.spark.createDataFrame([], "policy_type_sk bigint, year int, exposed bigint, lapsed bigint, "
+                                           "lapse_rate double")
+    last = F.lit(b.date())
+    active = history.where(F.col("status") == "Active")
+    end = F.coalesce(F.date_sub(F.col("effective_to"), 1), last)
+    years = active.where(end >= F.col("effective_from")).select(
+        "policy_id", "policy_type_sk", F.explode(F.sequence(F.year("effective_from"), F.year(end))).alias("year"))
+    exposed = years.groupBy("policy_type_sk", "year").agg(F.count_distinct("policy_id").alias("exposed"))
+    pairs = _policy_pairs(history)
+    lapses = (pairs.where((F.col("prev_status") == "Active") & (F.col("status") == "Lapsed"))
+              .groupBy(F.col("policy_type_sk").alias("_type"), F.year("effective_from").alias("_year"))
+              .agg(F.count_distinct("policy_id").alias("lapsed")))
+    j = exposed.join(lapses, [F.col("policy_type_sk").eqNullSafe(F.col("_type")), F.col("year") == F.col("_year")],
+                     "full")
+    return j.select(
+        F.coalesce("policy_type_sk", "_type").alias("policy_type_sk"),
+        F.coalesce("year", "_year").alias("year"),
+        F.coalesce("exposed", F.lit(0)).cast("long").alias("exposed"),
+        F.coalesce("lapsed", F.lit(0)).cast("long").alias("lapsed"),
+        F.when(F.col("exposed") > 0, F.coalesce("lapsed", F.lit(0)) / F.col("exposed")).cast("double")
+        .alias("lapse_rate"))
+
+
 run_dim_date = from_folder(dim_date)
+run_lapse_rate_by_type = from_folder(lapse_rate_by_type)
 run_star_region = from_folder(star_region)
 run_star_policy_type = from_folder(star_policy_type)
 run_scd2_address = from_folder(scd2_address)
@@ -445,3 +481,16 @@ months AS (
 SELECT month_end, policy_type_sk, count(DISTINCT policy_id) AS active
 FROM months JOIN policy_hist ON effective_from <= month_end AND (effective_to IS NULL OR month_end < effective_to)
 WHERE status = 'Active' GROUP BY 1, 2"""
+
+LAPSE_RATE_BY_TYPE_SQL = f"""WITH {STAGED_POLICIES_CTE}, {POLICY_HISTORY_CTES},
+last AS (SELECT CAST(max(batch_ts) AS DATE) AS d FROM policy_feed),
+act AS (SELECT h.*, coalesce(CAST(h.effective_to - INTERVAL 1 DAY AS DATE), last.d) AS e
+        FROM policy_hist h, last WHERE status = 'Active'),
+ex AS (SELECT policy_type_sk, CAST(y AS INTEGER) AS year, count(DISTINCT policy_id) AS exposed
+       FROM act, range(year(effective_from), year(e) + 1) AS r(y) WHERE e >= effective_from GROUP BY 1, 2),
+la AS (SELECT policy_type_sk, CAST(year(effective_from) AS INTEGER) AS year, count(DISTINCT policy_id) AS lapsed
+       FROM pairs WHERE old_status = 'Active' AND status = 'Lapsed' GROUP BY 1, 2)
+SELECT coalesce(ex.policy_type_sk, la.policy_type_sk) AS policy_type_sk, coalesce(ex.year, la.year) AS year,
+       coalesce(exposed, 0) AS exposed, coalesce(lapsed, 0) AS lapsed,
+       CASE WHEN exposed > 0 THEN coalesce(lapsed, 0) / exposed END AS lapse_rate
+FROM ex FULL JOIN la ON ex.policy_type_sk IS NOT DISTINCT FROM la.policy_type_sk AND ex.year = la.year"""

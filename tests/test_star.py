@@ -108,3 +108,4 @@ def test_policy_history_reports_match_sql(spark, request, folder):
     assert_same_rows(ST.premium_changes(m), con, ST.PREMIUM_CHANGES_SQL, float_cols=(3,))
     assert_same_rows(ST.policy_status_history(m), con, ST.POLICY_STATUS_HISTORY_SQL)
     assert_same_rows(ST.active_policies_by_month(m), con, ST.ACTIVE_POLICIES_BY_MONTH_SQL)
+    assert_same_rows(ST.lapse_rate_by_type(m), con, ST.LAPSE_RATE_BY_TYPE_SQL, float_cols=(4,))
