@@ -93,10 +93,14 @@ def apply_customer_batches(warehouse: Warehouse, staged: DataFrame) -> dict:
         versions = dense_ids(customer_history(staged), SK_ORDER, "customer_sk", start=1)
     versions = versions.checkpoint(eager=True)
     write_batch_once(versions.where(F.col("is_current") == 0), f"{root}/{DIM_CUSTOMER_CLOSED}", merge_id)
-    top = versions.agg(F.max("customer_sk").alias("k")).first()["k"]
-    info = {"last_batch": bounds["hi"], "max_key": int(max(top or 0, meta.get("max_key", 0)))}
-    rows = warehouse.publish_counted(DIM_CUSTOMER_CURRENT, versions.where(F.col("is_current") == 1), info)
-    return {**info, "current_rows": rows}
+    top = versions.agg(F.max("customer_sk").alias("k"),
+                       F.count(F.when(F.col("is_current") == 1, 1)).alias("n")).first()
+    info = {"last_batch": bounds["hi"], "max_key": int(max(top["k"] or 0, meta.get("max_key", 0))),
+            "rows": int(top["n"])}
+    # The bookkeeping is written before the snapshot commits, so a current
+    # snapshot never lacks its last batch and largest key.
+    warehouse.publish(DIM_CUSTOMER_CURRENT, versions.where(F.col("is_current") == 1), meta=info)
+    return info
 
 
 def customer_dimension(warehouse: Warehouse) -> DataFrame:

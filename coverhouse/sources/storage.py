@@ -46,9 +46,16 @@ class Warehouse:
         return sorted(found)
 
     def _next_version(self, name: str) -> int:
-        statuses = self._fs().globStatus(self._path(f"{self.root}/{name}/v*"))
-        used = [int(m.group(1)) for st in statuses or []
-                if (m := re.search(r"/v(\d+)$", st.getPath().toString()))]
+        """One above every version number in use, by a data folder or by
+        bookkeeping left from an interrupted publish."""
+        fs = self._fs()
+        used = []
+        for pattern, rx in ((f"{self.root}/{name}/v*", r"/v(\d+)$"),
+                            (f"{self.root}/{name}/_meta/v*.json", r"/v(\d+)\.json$")):
+            for st in fs.globStatus(self._path(pattern)) or []:
+                m = re.search(rx, st.getPath().toString())
+                if m:
+                    used.append(int(m.group(1)))
         return max(used, default=0) + 1
 
     # -- tables --

@@ -61,3 +61,15 @@ def test_incremental_merge_equals_full_rebuild(spark, odd_dir, scratch):
     from coverhouse.sources.storage import read_batches
     rejects = read_batches(spark, f"{scratch}/wh/{D.CUSTOMER_REJECTS}")
     assert rejects.count() == staged.where("Customer_Id is null").count()
+
+
+def test_interrupted_publish_leaves_consistent_bookkeeping(spark, sf_small, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    df = WarehouseModel(spark, sf_small).feeds.policies.limit(5)
+    wh.publish("t", df, meta={"step": 1})
+    # bookkeeping of a publish that never committed its data
+    wh._write_meta("t", 2, {"step": 2})
+    assert wh.meta("t") == {"step": 1}
+    wh.publish("t", df, meta={"step": 3})
+    assert wh.meta("t") == {"step": 3}
+    assert wh.current_path("t").endswith("v000003")
