@@ -120,13 +120,17 @@ def load_audit_counts(m: WarehouseModel) -> DataFrame:
 
     Equal rows are first collapsed with their multiplicity (map-side
     pre-aggregation), so a burst of re-delivered copies costs one row each.
+    Rows are compared by a SHA-256 fingerprint of all their values instead of
+    by every column, so the shuffle carries a few short columns, not whole
+    rows; two different rows sharing a fingerprint has probability ~2^-128.
     """
     out = None
     for feed, table in FEED_NAMES.items():
         df = m.feeds.table(table)
         key = FEED_KEYS[feed]
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        part = (groups.groupBy(F.to_date(_arrival(feed)).alias("batch_day"))
+        groups = (df.groupBy(F.to_date(_arrival(feed)).alias("_day"), key, row_fingerprint(*df.columns).alias("_row"))
+                  .agg(F.count(F.lit(1)).alias("_n")))
+        part = (groups.groupBy(F.col("_day").alias("batch_day"))
                 .agg(F.sum("_n").alias("rows"), F.sum(F.col("_n") - 1).alias("copies"),
                      F.sum(F.when(F.col(key).isNull(), F.col("_n")).otherwise(0)).alias("null_keys"),
                      F.count_distinct(key).alias("distinct_keys"))
@@ -136,9 +140,14 @@ def load_audit_counts(m: WarehouseModel) -> DataFrame:
 
 
 def duplicate_transactions(m: WarehouseModel) -> DataFrame:
-    """Payment txn_ids delivered on more than one row, exactly or as re-sends."""
+    """Payment txn_ids delivered on more than one row, exactly or as re-sends.
+
+    Exact copies are found by a fingerprint of all values, as in
+    ``load_audit_counts``.
+    """
     p = m.feeds.payments.where(F.col("txn_id").isNotNull())
-    groups = p.groupBy(*p.columns).agg(F.count(F.lit(1)).alias("_n"))
+    groups = (p.groupBy("txn_id", "source_file", "received_ts", row_fingerprint(*p.columns).alias("_row"))
+              .agg(F.count(F.lit(1)).alias("_n")))
     return (groups.groupBy("txn_id")
             .agg(F.sum("_n").alias("copies"), F.sum(F.col("_n") - 1).alias("exact_copies"),
                  F.count_distinct("source_file").alias("files"),
