@@ -16,6 +16,7 @@ from coverhouse.operators.ordering import top_n_per_group
 from coverhouse.operators.skew import salted_lookup
 from coverhouse.plans.model import WarehouseModel, from_folder
 from coverhouse.plans.sql_common import BASE_CTES, with_ctes
+from coverhouse.schemas import FACT_COLUMNS
 
 
 def _policy_types(m: WarehouseModel) -> DataFrame:
@@ -146,13 +147,27 @@ ENRICH_COLUMNS = ["Policy_Name", "Policy_Type", "Customer_Name", "Country", "Sta
 
 
 def _enriched(m: WarehouseModel, current_only: bool) -> DataFrame:
-    policy = m.dim_policy.select("Policy_Id", "Policy_Name", "Policy_Type")
-    customers = m.current_customers if current_only else m.dim_customer
-    cust = customers.select("Customer_Id", "Customer_Name", "Country", "State", "City", "Postal_Code")
-    fact, hot = m.fact, m.hot_keys
-    with_policy = salted_lookup(fact, policy, "Policy_Id", hot=hot["Policy_Id"])
+    """Fact rows with policy and customer details, built straight from the
+    staged payments with one lookup per key.
+
+    The fact's own columns (term, current region) come from the same two
+    lookups: the policy rows carry the term, and every customer version
+    carries its customer's current region, attached on the (small) dimension
+    side. So the payments are shuffled twice, not four times.
+    """
+    policy = m.dim_policy.select("Policy_Id", "Policy_Term", "Policy_Name", "Policy_Type")
+    current = m.current_customers
+    details = ["Customer_Name", "Country", "State", "City", "Postal_Code"]
+    if current_only:
+        cust = current.select("Customer_Id", "Region", *details)
+    else:
+        region = current.select("Customer_Id", F.col("Region").alias("_current_region"))
+        cust = (m.dim_customer.select("Customer_Id", *details).join(region, "Customer_Id", "left")
+                .withColumnRenamed("_current_region", "Region"))
+    hot = m.hot_keys
+    with_policy = salted_lookup(m.staged_transactions, policy, "Policy_Id", hot=hot["Policy_Id"])
     return (salted_lookup(with_policy, cust, "Customer_Id", hot=hot["Customer_Id"])
-            .select(*fact.columns, *ENRICH_COLUMNS))
+            .select(*FACT_COLUMNS, *ENRICH_COLUMNS))
 
 
 def enriched_transactions(m: WarehouseModel) -> DataFrame:
