@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from coverhouse.operators.keys import dense_ids
 from coverhouse.operators.scd2 import validity_condition
+from coverhouse.operators.skew import salted_lookup
 from coverhouse.plans.model import WarehouseModel, customer_history, from_folder
 from coverhouse.plans.sql_common import BASE_CTES, TRACKED, with_ctes
 from coverhouse.schemas import CUSTOMER_TRACKED
@@ -249,11 +250,16 @@ def batch_new_existing_counts(m: WarehouseModel) -> DataFrame:
 
 
 def orphan_transactions(m: WarehouseModel) -> DataFrame:
-    """Payment rows whose non-null policy or customer is unknown to the dimensions."""
+    """Payment rows whose non-null policy or customer is unknown to the dimensions.
+
+    Both key lookups are salted for hot keys, as in the fact load.
+    """
     p = m.feeds.payments
     policies = m.dim_policy.select("Policy_Id").withColumn("_p", F.lit(1))
     customers = m.dim_customer.select("Customer_Id").distinct().withColumn("_c", F.lit(1))
-    j = p.join(policies, "Policy_Id", "left").join(customers, "Customer_Id", "left")
+    hot = m.hot_keys
+    j = salted_lookup(salted_lookup(p, policies, "Policy_Id", hot=hot["Policy_Id"]),
+                      customers, "Customer_Id", hot=hot["Customer_Id"])
     bad_p = F.col("Policy_Id").isNotNull() & F.col("_p").isNull()
     bad_c = F.col("Customer_Id").isNotNull() & F.col("_c").isNull()
     reason = F.when(bad_p & bad_c, "both").when(bad_p, "policy").when(bad_c, "customer")
