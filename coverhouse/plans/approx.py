@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverhouse.operators.skew import salted_lookup
 from coverhouse.plans.model import WarehouseModel, from_folder
 
 
@@ -33,7 +34,7 @@ def approx_premium_percentiles_by_type(m: WarehouseModel, accuracy: int = 10000)
     rows = m.staged_transactions.where(F.col("Premium_Amt") > 0).select("Policy_Id", "Premium_Amt")
     types = m.dim_policy.select("Policy_Id", "Policy_Type")
     q = F.percentile_approx("Premium_Amt", [0.5, 0.9, 0.99], accuracy)
-    return (rows.join(types, "Policy_Id", "left").groupBy("Policy_Type")
+    return (salted_lookup(rows, types, "Policy_Id", hot=m.hot_keys["Policy_Id"]).groupBy("Policy_Type")
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("Policy_Type", "n",
                     *[F.col("_q")[i].cast("decimal(15,2)").alias(n) for i, n in enumerate(["p50", "p90", "p99"])]))
