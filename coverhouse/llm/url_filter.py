@@ -9,12 +9,13 @@ let through. The level at which a key first misses tells which side it is on.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverhouse.llm.bloom import MAX_KEYS, BloomFilter
+
 #: (allow or block, host, start of the path). The longest fitting rule decides.
 RULES = (
     ("allow", "org", "/"),
@@ -26,11 +27,6 @@ RULES = (
 #: Host labels of spam, gambling and tracking sites.
 LISTED_LABELS = ("ads-track", "casino-win", "cheap-pills", "free-bets", "spam-farm")
 
-BITS_PER_KEY = 10
-HASHES = 3
-#: The filters are part of every task, so each may hold this many keys (1.4 MB).
-MAX_FILTER_KEYS = 1_000_000
-
 
 def url_host(url: Column) -> Column:
     """Host of an address: what follows the first ``://`` up to ``/``, ``?`` or
@@ -53,64 +49,39 @@ def fitting_rule(host: Column, path: Column, rules=RULES) -> tuple[Column, Colum
     return rule, verdict
 
 
-def _places(key: Column, level: int, bits: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(key, F.lit(level * HASHES + k)), F.lit(bits)) for k in range(HASHES)]
-
-
 @dataclass(frozen=True)
 class Cascade:
-    """Filters of the levels, each as (bytes, number of bits). A byte holds
-    seven bits, so that it is an ASCII character to Spark's ``ascii``."""
+    """Bloom filters that hold listed and unlisted keys in turn."""
 
-    levels: tuple[tuple[bytes, int], ...]
-
-    def passed(self, key: Column, level: int) -> Column:
-        """Whether the filter of a level lets a key through."""
-        held, bits = self.levels[level]
-        out = F.lit(True)
-        for place in _places(key, level, bits):
-            byte = F.ascii(F.substring(F.lit(bytearray(held)), (F.floor(place / 7) + 1).cast("int"), F.lit(1)).cast("string"))
-            out = out & (F.getbit(byte.cast("long"), (place % 7).cast("int")) == 1)
-        return out
+    levels: tuple[BloomFilter, ...]
 
     def holds(self, key: Column) -> Column:
         """Whether a key of the universe is listed; false for null."""
         out = F.lit(len(self.levels) % 2 == 1)
         for level in reversed(range(len(self.levels))):
-            out = F.when(self.passed(key, level), out).otherwise(F.lit(level % 2 == 1))
+            out = F.when(self.levels[level].passes(key), out).otherwise(F.lit(level % 2 == 1))
         return F.coalesce(key.isNotNull() & out, F.lit(False))
 
 
-def _filter_of(keys: DataFrame, level: int, n: int) -> tuple[bytes, int]:
-    bits = max(70, BITS_PER_KEY * n)
-    places = keys.select(F.explode(F.array(*_places(F.col("key"), level, bits))).alias("place"))
-    rows = places.groupBy(F.floor(F.col("place") / 7).alias("at")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1), (F.col("place") % 7).cast("int"))).alias("byte"))
-    held = bytearray(math.ceil(bits / 7))
-    for row in rows.toLocalIterator():  # at most one row for each byte of the filter
-        held[row["at"]] = row["byte"]
-    return bytes(held), bits
-
-
 def build_cascade(universe: DataFrame) -> Cascade | None:
     """Cascade over a universe of distinct keys: columns ``key`` and ``listed``.
 
     Null keys are left out. Returns None if a level would hold more than
-    MAX_FILTER_KEYS keys; callers then join on the key instead.
+    MAX_KEYS keys; callers then join on the key instead.
     """
     universe = universe.where(F.col("key").isNotNull()).select("key", "listed")
-    levels: list[tuple[bytes, int]] = []
+    levels: list[BloomFilter] = []
     rest = universe
     while True:
         side = rest.where(F.col("listed") == F.lit(len(levels) % 2 == 0))
         n = side.count()
-        if n > MAX_FILTER_KEYS:
+        if n > MAX_KEYS:
             return None
         if not n:
             return Cascade(tuple(levels))
-        levels.append(_filter_of(side, len(levels), n))
+        levels.append(BloomFilter.of(side, n, seed=len(levels)))
         # The side just stored passes its own filter; of the other, what passes by chance.
-        rest = rest.where(Cascade(tuple(levels)).passed(F.col("key"), len(levels) - 1))
+        rest = rest.where(levels[-1].passes(F.col("key")))
 
 
 def judge_urls(pages: DataFrame, rules=RULES, labels=LISTED_LABELS) -> DataFrame:
