@@ -21,7 +21,15 @@ def _pull(edges: DataFrame, upward_only: bool) -> DataFrame:
     else:
         moved = near.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
             least.select("a", F.col("m").alias("b")))
-    return moved.where("a != b").distinct()
+    return moved.where("a != b")
+
+
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node points to one root, and no root points anywhere."""
+    ends = edges.select("a", F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("b").alias("a"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    seen = ends.groupBy("a").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return seen.where("up + down > 1").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -34,12 +42,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     round joins and groups edges; no component is ever gathered in one task.
     """
     now = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
     while True:
-        now = _pull(_pull(now, True), False).checkpoint()
-        mark = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if mark == before or not mark[0]:
+        now = _pull(_pull(now, True), False).distinct().checkpoint()
+        if _settled(now):
             break
-        before = mark
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
