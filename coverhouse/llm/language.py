@@ -138,10 +138,10 @@ def fit_language_model(labelled: DataFrame, limit: int = TRAIN_DOCUMENTS) -> Lan
     Rows with a null text or language are left out. Without any labelled row
     the model knows no language and answers ``und``.
     """
-    rows = training_sample(labelled.where("lang is not null and text is not null"), limit).toPandas()
-    rows = rows[[bool(_LETTER.search(t)) for t in rows["text"]]].sort_values(["lang", "text"])
-    counts = np.array([ngram_counts(t) for t in rows["text"]], dtype=np.float32).reshape(-1, SLOTS)
-    return train(counts, list(rows["lang"]))
+    sample = training_sample(labelled.where("lang is not null and text is not null"), limit)
+    rows = sorted(tuple(r) for r in sample.collect() if _LETTER.search(r["text"]))
+    counts = np.array([ngram_counts(text) for _, text in rows], dtype=np.float32).reshape(-1, SLOTS)
+    return train(counts, [lang for lang, _ in rows])
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
