@@ -33,17 +33,17 @@ def salted_lookup(facts: DataFrame, lookup: DataFrame, key: str, salt_from: Sequ
     """Join ``lookup`` (any number of rows per key) to ``facts`` on ``key``.
 
     A hot row's salt only decides which task joins it: its key's lookup rows
-    are present under every salt, so any salt gives the same result. By
-    default the salt comes from a per-row id, which also spreads a burst of
-    identical copies; ``salt_from`` hashes named columns instead.
+    are present under every salt. The salt is a hash of the columns
+    ``salt_from``, by default the row's position in its source file or else
+    all its columns, so a task that is run again gives every row the same
+    salt. Rows with a null key, which match nothing, are spread likewise.
     """
     hot = hot_keys(facts.select(key), key, min_share) if hot is None else hot
-    if not hot:
-        return facts.join(lookup, key, how)
+    position = [c for c in ("source_file", "line_no") if c in facts.columns]
+    salt_from = salt_from or (position if len(position) == 2 else facts.columns)
     is_hot = F.col(key).isin(hot)
-    source = (F.xxhash64(*[F.col(c) for c in salt_from]) if salt_from
-              else F.monotonically_increasing_id())
-    salt = F.when(is_hot, F.pmod(source, F.lit(buckets))).otherwise(F.lit(0))
+    source = F.xxhash64(*[F.col(c) for c in salt_from])
+    salt = F.when(is_hot | F.col(key).isNull(), F.pmod(source, F.lit(buckets))).otherwise(F.lit(0))
     f = facts.withColumn("_salt", salt.cast("int"))
     spread = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
     lk = lookup.withColumn("_salt", F.explode(spread))

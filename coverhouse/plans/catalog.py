@@ -2,67 +2,67 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverhouse.plans import reports
 from coverhouse.plans.model import WarehouseModel, from_folder
 from coverhouse.schemas import FEED_TABLES
 from coverhouse.session import scratch_dir
 from coverhouse.sources.csv_io import read_csv_typed, write_csv
 from coverhouse.sources.storage import Warehouse
 
-# Named reports that ad hoc SQL can run by name, written against the
-# registered views.
+# Reports that can be asked for by name instead of SQL text.
 NAMED_REPORTS = {
-    "total_by_customer": "SELECT Customer_Id, sum(Total_Policy_Amt) AS Total_Policy_Amt "
-                         "FROM fact_policy_txn GROUP BY Customer_Id",
-    "total_auto": "SELECT sum(f.Total_Policy_Amt) AS total_auto FROM fact_policy_txn f "
-                  "JOIN dim_policy p ON f.Policy_Id = p.Policy_Id WHERE p.Policy_Type = 'Auto'",
-    "marital_status_changes": "SELECT Customer_Id FROM dim_customer GROUP BY Customer_Id "
-                              "HAVING count(DISTINCT Maritial_Status) > 1",
-    "enriched_transactions": "SELECT f.*, p.Policy_Name, p.Policy_Type, c.Customer_Name, c.Country, c.State, "
-                             "c.City, c.Postal_Code FROM fact_policy_txn f "
-                             "LEFT JOIN dim_policy p ON f.Policy_Id = p.Policy_Id "
-                             "LEFT JOIN dim_customer c ON f.Customer_Id = c.Customer_Id",
+    "policy_type_changes": reports.policy_type_changes,
+    "total_by_customer": reports.total_by_customer,
+    "total_auto": reports.total_auto,
+    "total_region_term_year": reports.total_region_term_year,
+    "marital_status_changes": reports.marital_status_changes,
+    "enriched_transactions": reports.enriched_transactions,
 }
 
+# View name to the model's attribute that holds the layer.
+LAYERS = {"stg_customers": "staged_customers", "stg_policies": "staged_policies",
+          "stg_transactions": "staged_transactions", "dim_customer": "dim_customer", "dim_policy": "dim_policy",
+          "dim_policy_type": "dim_policy_type", "dim_address": "dim_address", "dim_region": "dim_region",
+          "fact_policy_txn": "fact"}
+
 
-def register_views(m: WarehouseModel, warehouse: Warehouse | None = None) -> list[str]:
+def register_views(m: WarehouseModel, warehouse: Warehouse | None = None, text: str | None = None) -> list[str]:
     """Register the feeds and the warehouse layers as temporary views.
 
-    The layers are lazy plans over the feeds unless a published warehouse is
-    given, whose current snapshots then take precedence.
+    With ``text``, only the layers that it names are built. The layers are lazy
+    plans over the feeds unless a published warehouse is given, whose current
+    snapshots then take precedence.
     """
-    names = []
-    for name in FEED_TABLES:
-        m.feeds.table(name).createOrReplaceTempView(name)
-        names.append(name)
-    layers = {"stg_customers": m.staged_customers, "stg_policies": m.staged_policies,
-              "stg_transactions": m.staged_transactions, "dim_customer": m.dim_customer,
-              "dim_policy": m.dim_policy, "dim_policy_type": m.dim_policy_type,
-              "dim_address": m.dim_address, "dim_region": m.dim_region, "fact_policy_txn": m.fact}
-    for name, df in layers.items():
+    named = None if text is None else {w.lower() for w in re.findall(r"\w+", text)}
+    names = [*FEED_TABLES, *(n for n in LAYERS if named is None or n in named)]
+    for name in names:
+        df = getattr(m, LAYERS[name]) if name in LAYERS else m.feeds.table(name)
         df.createOrReplaceTempView(name)
-        names.append(name)
     if warehouse is not None:
         names += [n for n in warehouse.register_views() if n not in names]
     return names
 
 
 def run_sql(spark: SparkSession, text: str) -> DataFrame:
-    """Run user SQL, or a named report by its name, over the registered views.
+    """Run user SQL over the registered views.
 
     Blank text is rejected; errors from Spark are raised, not hidden.
     """
     if text is None or not text.strip():
         raise ValueError("SQL text is blank")
-    sql = NAMED_REPORTS.get(text.strip(), text)
-    return spark.sql(sql)
+    return spark.sql(text)
 
 
 def ad_hoc_sql(m: WarehouseModel, text: str = "total_by_customer") -> DataFrame:
-    register_views(m)
-    return run_sql(m.spark, text)
+    """Run a named report, or SQL text over the feeds and the layers that it names."""
+    register_views(m, text=text or "")
+    report = NAMED_REPORTS.get((text or "").strip())
+    return report(m) if report else run_sql(m.spark, text)
 
 
 def list_warehouse_tables(m: WarehouseModel, warehouse: Warehouse | None = None) -> DataFrame:

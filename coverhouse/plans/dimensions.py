@@ -10,6 +10,7 @@ refused.
 from __future__ import annotations
 
 import datetime
+import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +57,18 @@ CUSTOMER_REJECTS = "customer_null_key_rejects"
 SK_ORDER = ["valid_from", "Customer_Id", "version"]
 
 
-def apply_customer_batches(warehouse: Warehouse, staged: DataFrame) -> dict:
+def extend_history(seed: DataFrame, staged: DataFrame, max_key: int) -> DataFrame:
+    """Current versions with their ``customer_sk``, closed or carried on by newer
+    batches; new versions are numbered above ``max_key``."""
+    merged = customer_history(staged, seed=seed.drop("customer_sk"))
+    keyed = merged.join(seed.select("Customer_Id", "version", "customer_sk"), ["Customer_Id", "version"], "left")
+    fresh = keyed.where(F.col("customer_sk").isNull()).drop("customer_sk")
+    kept = keyed.where(F.col("customer_sk").isNotNull())
+    numbered = dense_ids(fresh, SK_ORDER, "customer_sk", start=max_key + 1)
+    return kept.unionByName(numbered.select(*kept.columns))
+
+
+def apply_customer_batches(warehouse: Warehouse, staged: DataFrame, notes: dict | None = None) -> dict:
     """Merge staged customer batches into the published customer dimension.
 
     The dimension is kept in two parts. Closed versions never change again,
@@ -69,7 +81,10 @@ def apply_customer_batches(warehouse: Warehouse, staged: DataFrame) -> dict:
     reject table. Batches must all be later than the last applied batch,
     else nothing is written. Surrogate keys (``customer_sk``) of existing
     versions stay; new versions are numbered above the largest key so far,
-    in (batch, key, version) order. Returns the merge's bookkeeping.
+    in (batch, key, version) order.
+    Closed versions count from the moment the snapshot that names their merge
+    is published, so a merge that stops half way leaves the dimension as it
+    was. ``notes`` are kept with the merge's bookkeeping, which is returned.
     """
     meta = warehouse.meta(DIM_CUSTOMER_CURRENT) or {}
     last_batch = meta.get("last_batch")
@@ -78,18 +93,14 @@ def apply_customer_batches(warehouse: Warehouse, staged: DataFrame) -> dict:
         return meta
     if last_batch is not None and bounds["lo"] <= last_batch:
         raise ValueError(f"batch {bounds['lo']} is not later than the last applied batch {last_batch}")
-    merge_id = int(bounds["hi"].strftime("%Y%m%d%H%M%S%f"))
+    batch_name = int(bounds["hi"].strftime("%Y%m%d%H%M%S%f"))
+    merge_id = time.time_ns()  # a merge that is tried again writes its closed versions anew
     root = warehouse.root
-    write_batch_once(staged.where(F.col("Customer_Id").isNull()), f"{root}/{CUSTOMER_REJECTS}", merge_id)
+    write_batch_once(staged.where(F.col("Customer_Id").isNull()), f"{root}/{CUSTOMER_REJECTS}", batch_name)
 
     if warehouse.exists(DIM_CUSTOMER_CURRENT):
         seed = warehouse.read(DIM_CUSTOMER_CURRENT)
-        merged = customer_history(staged, seed=seed.drop("customer_sk"))
-        keyed = merged.join(seed.select("Customer_Id", "version", "customer_sk"), ["Customer_Id", "version"], "left")
-        fresh = keyed.where(F.col("customer_sk").isNull()).drop("customer_sk")
-        kept = keyed.where(F.col("customer_sk").isNotNull())
-        numbered = dense_ids(fresh, SK_ORDER, "customer_sk", start=int(meta.get("max_key", 0)) + 1)
-        versions = kept.unionByName(numbered.select(*kept.columns))
+        versions = extend_history(seed, staged, int(meta.get("max_key", 0)))
     else:
         versions = dense_ids(customer_history(staged), SK_ORDER, "customer_sk", start=1)
     versions = versions.checkpoint(eager=True)
@@ -97,7 +108,7 @@ def apply_customer_batches(warehouse: Warehouse, staged: DataFrame) -> dict:
     top = versions.agg(F.max("customer_sk").alias("k"),
                        F.count(F.when(F.col("is_current") == 1, 1)).alias("n")).first()
     info = {"last_batch": bounds["hi"], "max_key": int(max(top["k"] or 0, meta.get("max_key", 0))),
-            "rows": int(top["n"])}
+            "rows": int(top["n"]), "merges": [*meta.get("merges", []), merge_id], **(notes or {})}
     # The bookkeeping is written before the snapshot commits, so a current
     # snapshot never lacks its last batch and largest key.
     warehouse.publish(DIM_CUSTOMER_CURRENT, versions.where(F.col("is_current") == 1), meta=info)
@@ -108,10 +119,11 @@ def customer_dimension(warehouse: Warehouse) -> DataFrame:
     """The merged customer dimension: every closed version plus the current ones."""
     spark = warehouse.spark
     closed_dir = f"{warehouse.root}/{DIM_CUSTOMER_CLOSED}"
+    merges = (warehouse.meta(DIM_CUSTOMER_CURRENT) or {}).get("merges", [])
     current = warehouse.read_or_empty(DIM_CUSTOMER_CURRENT, CUSTOMER_DIM_SCHEMA)
-    if not path_exists(spark, closed_dir):
+    if not merges or not path_exists(spark, closed_dir):
         return current
-    closed = read_batches(spark, closed_dir).drop("batch")
+    closed = read_batches(spark, closed_dir).where(F.col("batch").isin(merges)).drop("batch")
     return closed.select(*current.columns).unionByName(current)
 
 
@@ -177,23 +189,24 @@ def region_moves(m: WarehouseModel) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("moves"), F.count_distinct("Customer_Id").alias("customers")))
 
 
-DEFAULT_AS_OF = datetime.datetime(2013, 7, 1)
+DEFAULT_AS_OF = "2013-07-01 00:00:00"
 
 
-def state_as_of(dim: DataFrame, as_of: datetime.datetime) -> DataFrame:
-    """Each customer's version valid at ``as_of``."""
-    at = F.lit(as_of).cast("timestamp")
+def state_as_of(dim: DataFrame, as_of: datetime.datetime | str) -> DataFrame:
+    """Each customer's version valid at ``as_of``, read in the session's time zone
+    if it names none."""
+    at = F.lit(str(as_of)).cast("timestamp")
     return dim.where(validity_condition(at, F.col("valid_from"), F.col("valid_to")))
 
 
-def customer_state_as_of(m: WarehouseModel, as_of: datetime.datetime = DEFAULT_AS_OF) -> DataFrame:
+def customer_state_as_of(m: WarehouseModel, as_of: datetime.datetime | str = DEFAULT_AS_OF) -> DataFrame:
     """The customer dimension as it stood at ``as_of``."""
     return state_as_of(m.dim_customer, as_of).select(
         "Customer_Id", "version", *CUSTOMER_TRACKED, "valid_from")
 
 
-def customer_changes_between(m: WarehouseModel, t1: datetime.datetime = datetime.datetime(2013, 1, 1),
-                             t2: datetime.datetime = datetime.datetime(2014, 1, 1)) -> DataFrame:
+def customer_changes_between(m: WarehouseModel, t1: datetime.datetime | str = "2013-01-01 00:00:00",
+                             t2: datetime.datetime | str = "2014-01-01 00:00:00") -> DataFrame:
     """Customers whose state at ``t1`` and at ``t2`` are different versions with
     different tracked attributes."""
     a = state_as_of(m.dim_customer, t1)

@@ -12,12 +12,15 @@ failing step stops the load with its error.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from coverhouse.operators.keys import keys_above
+from coverhouse.plans.dimensions import extend_history
 from coverhouse.plans.model import (
     WarehouseModel, customer_history, first_policy_rows, first_policy_types, numbered_addresses,
     numbered_regions, stage_customer_rows, stage_policy_rows, stage_transaction_rows, transaction_fact,
@@ -40,8 +43,17 @@ class Step:
 
 def _steps(m: WarehouseModel) -> list[Step]:
     def dim_customer(wh: Warehouse) -> DataFrame:
-        history = customer_history(wh.read("stg_customers"))
-        return keys_above(None, "customer_sk", history, ["valid_from", "Customer_Id", "version"])
+        staged = wh.read("stg_customers")
+        if wh.exists("dim_customer"):
+            stored = wh.read("dim_customer")
+            known = stored.agg(F.min("valid_from").alias("first"), F.max("valid_from").alias("last"),
+                               F.max("customer_sk").alias("key")).first()
+            first = staged.agg(F.min("batch_ts")).first()[0]
+            # A feed that starts after the stored history goes on from it; any other holds it all.
+            if known["first"] is not None and (first is None or first > known["last"]):
+                closed, current = stored.where("is_current = 0"), stored.where("is_current = 1")
+                return closed.unionByName(extend_history(current, staged, int(known["key"])).select(*closed.columns))
+        return keys_above(None, "customer_sk", customer_history(staged), ["valid_from", "Customer_Id", "version"])
 
     return [
         Step("land", {f"raw_{feed}": (lambda wh, f=feed: landed(m, f)) for feed in ("customer", "policy", "payment")}),
@@ -62,19 +74,29 @@ def _steps(m: WarehouseModel) -> list[Step]:
     ]
 
 
-def default_load_id(source_dir: str) -> str:
-    return hashlib.sha1(source_dir.encode()).hexdigest()[:16]
+LOAD_LOG = "load_log"
+
+
+def next_load_id(wh: Warehouse, source_dir: str) -> str:
+    """The id of an unfinished load of this folder, else a new one."""
+    begun = wh.meta("raw_customer") or {}
+    done = (wh.meta(LOAD_LOG) or {}).get("load_id")
+    if begun.get("source") == source_dir and begun["load_id"] != done:
+        return begun["load_id"]
+    return uuid.uuid4().hex
 
 
 def load_warehouse(spark: SparkSession, source_dir: str, root: str, load_id: str | None = None,
                    stop_after: str | None = None, log: Callable[[str], None] | None = None) -> DataFrame:
     """Run (or resume) the load of ``source_dir`` into the warehouse at ``root``.
 
-    Returns one row per reported table with its row count. ``stop_after``
-    ends the run after the named step, as an interruption would.
+    A load that was interrupted is taken up where it stopped; after a finished
+    one, the folder is loaded again. Returns one row per reported table with
+    its row count. ``stop_after`` ends the run after the named step, as an
+    interruption would.
     """
-    load_id = load_id or default_load_id(source_dir)
     wh = Warehouse(spark, root)
+    load_id = load_id or next_load_id(wh, source_dir)
     m = WarehouseModel(spark, source_dir)
     counts: dict[str, int] = {}
     for step in _steps(m):
@@ -86,13 +108,16 @@ def load_warehouse(spark: SparkSession, source_dir: str, root: str, load_id: str
                 df = build(wh)
                 if step.skip_when_empty and df.limit(1).count() == 0:
                     continue
-                rows = wh.publish_counted(table, df, meta={"load_id": load_id})
+                rows = wh.publish_counted(table, df, meta={"load_id": load_id, "source": source_dir})
                 if log:
                     log(f"{step.name}: {table} {rows} rows")
         for table in step.outputs:
             counts[table] = int((wh.meta(table) or {}).get("rows", 0))
         if stop_after == step.name:
             break
+    else:
+        wh.publish_counted(LOAD_LOG, spark.createDataFrame([(load_id, source_dir)], "load_id string, source string"),
+                           meta={"load_id": load_id})
     rows = [(t, counts[t]) for t in REPORTED_TABLES if t in counts]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 

@@ -185,8 +185,22 @@ def write_batch_once(df: DataFrame, base: str, batch_id: int) -> bool:
 
 
 def read_batches(spark: SparkSession, base: str) -> DataFrame:
-    """All committed micro-batch outputs under ``base``, without bookkeeping columns."""
-    return spark.read.parquet(base).drop("attempt")
+    """All committed micro-batch outputs under ``base``, without bookkeeping columns.
+
+    Files of an attempt that lacks its ``_SUCCESS`` marker are left out.
+    """
+    base = base.rstrip("/")
+    done = committed_attempts(spark, base)
+    if not done:
+        return spark.read.parquet(base).where(F.lit(False)).drop("attempt")
+    return spark.read.option("basePath", base).parquet(*done).drop("attempt")
+
+
+def committed_attempts(spark: SparkSession, base: str) -> list[str]:
+    """Folders of the attempts that ``write_batch_once`` has completed."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/batch=*/attempt=*/_SUCCESS")
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getParent().toString() for s in fs.globStatus(p) or [])
 
 
 def create_tables(warehouse: Warehouse, layouts: dict[str, str]) -> list[str]:

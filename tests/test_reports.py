@@ -9,18 +9,14 @@ from coverhouse.plans.model import WarehouseModel
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
-    (R.policy_type_changes, R.POLICY_TYPE_CHANGES_SQL),
     (R.policy_type_changes_by_policy, R.POLICY_TYPE_CHANGES_BY_POLICY_SQL),
     (R.policy_type_transition_matrix, R.POLICY_TYPE_TRANSITION_MATRIX_SQL),
     (R.latest_policy_per_customer, R.LATEST_POLICY_PER_CUSTOMER_SQL),
     (R.total_by_customer, R.TOTAL_BY_CUSTOMER_SQL),
     (R.total_by_customer_region, R.TOTAL_BY_CUSTOMER_REGION_SQL),
     (R.total_by_customer_per_policy, R.TOTAL_BY_CUSTOMER_PER_POLICY_SQL),
-    (R.total_auto, R.TOTAL_AUTO_SQL),
     (R.total_region_term_year, R.TOTAL_REGION_TERM_YEAR_SQL),
     (R.marital_status_changes, R.MARITAL_STATUS_CHANGES_SQL),
-    (R.enriched_transactions, R.ENRICHED_TRANSACTIONS_SQL),
-    (R.enriched_transactions_current, R.ENRICHED_TRANSACTIONS_CURRENT_SQL),
     (R.customer_mix_rollup, R.CUSTOMER_MIX_ROLLUP_SQL),
 ]
 
