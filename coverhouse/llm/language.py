@@ -24,7 +24,7 @@ SLOTS = 1 << 13
 ORDERS = (1, 2, 3)
 #: At most about this many labelled documents are sampled for training, spread
 #: evenly over the languages; a text gives its first TRAIN_CHARS characters.
-TRAIN_DOCUMENTS = 6000
+TRAIN_DOCUMENTS = 3000
 TRAIN_CHARS = 4000
 PIECE = 1 << 18
 
@@ -32,9 +32,9 @@ _LETTER = re.compile(r"[^\W\d_]")
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
-def ngram_counts(text: str) -> np.ndarray:
-    """Counts of a text's hashed character n-grams, letters lower-cased and
-    everything between words taken as one blank."""
+def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """(slots, counts) of a text's hashed character n-grams, letters lower-cased
+    and everything between words taken as one blank."""
     total = np.zeros(SLOTS)
     for at in range(0, len(text), PIECE):  # a long text in pieces that share their edges
         piece = text[max(0, at - 2):at + PIECE]
@@ -45,7 +45,8 @@ def ngram_counts(text: str) -> np.ndarray:
             gram = gram[:len(points) - n + 1] * np.uint64(0x9E3779B97F4A7C15) + points[n - 1:] + np.uint64(n)
             slots = ((gram * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(51)).astype(np.int64)
             total += np.bincount(slots, minlength=SLOTS)
-    return total
+    on = np.flatnonzero(total).astype(np.int32)
+    return on, total[on].astype(np.float32)
 
 
 @dataclass
@@ -57,12 +58,13 @@ class LanguageModel:
     weights: np.ndarray
     temperature: float = 1.0
 
-    def features(self, counts: np.ndarray) -> np.ndarray:
-        x = np.log1p(counts) * self.idf  # damped term frequency times inverse document frequency
-        return np.append(x / (np.linalg.norm(x) or 1.0), 1.0)
+    def features(self, slots: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Slots and TF-IDF weights of unit length, with a constant in the last slot."""
+        x = np.log1p(counts) * self.idf[slots]
+        return np.append(slots, SLOTS), np.append(x / (np.linalg.norm(x) or 1.0), 1.0)
 
-    def probabilities(self, x: np.ndarray) -> np.ndarray:
-        z = self.weights @ x / self.temperature
+    def probabilities(self, slots: np.ndarray, x: np.ndarray) -> np.ndarray:
+        z = self.weights[:, slots] @ x / self.temperature
         e = np.exp(z - z.max())
         return e / e.sum()
 
@@ -70,43 +72,49 @@ class LanguageModel:
         """Language and its probability; ``und`` and 0 for a text without letters."""
         if not text or not self.languages or not _LETTER.search(text):
             return UNKNOWN, 0.0
-        p = self.probabilities(self.features(ngram_counts(text)))
+        p = self.probabilities(*self.features(*ngram_counts(text)))
         best = int(p.argmax())
         return self.languages[best], float(p[best])
 
 
-def train(counts: np.ndarray, labels: list[str], epochs: int = 4, alpha: float = 0.5,
+def train(texts: list[tuple[np.ndarray, np.ndarray]], labels: list[str], epochs: int = 4, alpha: float = 0.5,
           beta: float = 1.0, l1: float = 0.02, l2: float = 0.1) -> LanguageModel:
-    """Fit a model to n-gram counts (one row per text) and their languages.
+    """Fit a model to the n-gram counts of texts and their languages.
 
     Every fifth text is kept back to choose the temperature.
     """
     languages = sorted(set(labels))
-    idf = np.log((1 + len(labels)) / (1 + (counts > 0).sum(axis=0))) + 1 if len(labels) else np.ones(SLOTS)
+    held = np.zeros(SLOTS)
+    for slots, _ in texts:
+        held[slots] += 1
+    idf = np.log((1 + len(texts)) / (1 + held)) + 1
     model = LanguageModel(languages, idf, np.zeros((len(languages), SLOTS + 1)))
     if not languages:
         return model
     y = np.array([languages.index(x) for x in labels])
     order = np.random.default_rng(7).permutation(len(y))
     kept_back, fitted = order[::5], [i for k, i in enumerate(order) if k % 5] or list(order)
-    z, n, w = (np.zeros_like(model.weights) for _ in range(3))
+    z, n = np.zeros_like(model.weights), np.zeros_like(model.weights)
     for _ in range(epochs):
         for i in fitted:
-            x = model.features(counts[i])
-            on = np.flatnonzero(x)
+            on, x = model.features(*texts[i])
             zi, ni = z[:, on], n[:, on]
             # Weights follow in closed form from the summed gradients and the penalties.
             w = np.where(np.abs(zi) <= l1, 0.0, -(zi - np.sign(zi) * l1) / ((beta + np.sqrt(ni)) / alpha + l2))
-            score = w @ x[on]
+            score = w @ x
             p = np.exp(score - score.max())
             p /= p.sum()
             p[y[i]] -= 1.0
-            g = p[:, None] * x[on][None, :]
+            g = p[:, None] * x[None, :]
             z[:, on] = zi + g - (np.sqrt(ni + g * g) - np.sqrt(ni)) / alpha * w
             n[:, on] = ni + g * g
     model.weights = np.where(np.abs(z) <= l1, 0.0, -(z - np.sign(z) * l1) / ((beta + np.sqrt(n)) / alpha + l2))
 
-    scores = np.array([model.weights @ model.features(counts[i]) for i in kept_back])
+    def score_of(i: int) -> np.ndarray:
+        on, x = model.features(*texts[i])
+        return model.weights[:, on] @ x
+
+    scores = np.array([score_of(i) for i in kept_back])
 
     def loss(t: float) -> float:
         s = scores / t
@@ -140,8 +148,7 @@ def fit_language_model(labelled: DataFrame, limit: int = TRAIN_DOCUMENTS) -> Lan
     """
     sample = training_sample(labelled.where("lang is not null and text is not null"), limit)
     rows = sorted(tuple(r) for r in sample.collect() if _LETTER.search(r["text"]))
-    counts = np.array([ngram_counts(text) for _, text in rows], dtype=np.float32).reshape(-1, SLOTS)
-    return train(counts, [lang for lang, _ in rows])
+    return train([ngram_counts(text) for _, text in rows], [lang for lang, _ in rows])
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
