@@ -48,17 +48,27 @@ def dense_ids(df: DataFrame, order: Sequence[str | Column], out_col: str,
             .drop("_part", "_local", "_offset"))
 
 
-def unique_ids(df: DataFrame, out_col: str) -> DataFrame:
+def unique_ids(df: DataFrame, out_col: str, existing: DataFrame | None = None,
+               match: Sequence[str] = ()) -> DataFrame:
     """Give every row a unique positive 64-bit id, without a shuffle.
 
     The rows are checkpointed first, so each partition reads the same
     materialized rows in the same order whenever it is recomputed and the
     ids never change. Ids are unique but not dense; use ``dense_ids`` when
     the numbering must follow an order.
+
+    Rows that agree with a row of ``existing`` on the ``match`` columns take
+    its id; the others get ids above all of its ids.
     """
     checkpoint_root(df.sparkSession)
     fixed = df.checkpoint(eager=True)
-    return fixed.withColumn(out_col, F.monotonically_increasing_id() + 1)
+    top = 0 if existing is None else existing.agg(F.max(out_col)).first()[0] or 0
+    numbered = fixed.withColumn(out_col, F.monotonically_increasing_id() + 1 + top)
+    if existing is None:
+        return numbered
+    kept = existing.select(*match, F.col(out_col).alias("_kept"))
+    return (numbered.join(kept, list(match), "left")
+            .withColumn(out_col, F.coalesce("_kept", out_col)).drop("_kept"))
 
 
 def keys_above(existing: DataFrame | None, key_col: str, new_rows: DataFrame,

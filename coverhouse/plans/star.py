@@ -9,6 +9,8 @@ versions valid on its transaction date with a bucketed point-in-time join.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from coverhouse.plans.sql_common import (
     BASE_CTES, STAGED_CUSTOMERS_CTE, STAGED_POLICIES_CTE, STAGED_TRANSACTIONS_CTE, with_ctes,
 )
 from coverhouse.schemas import ADDRESS_COLUMNS
+from coverhouse.session import scratch_dir
 from coverhouse.sources.feeds import file_position
 from coverhouse.sources.storage import Warehouse
 
@@ -107,14 +110,18 @@ def _address_rows(m: WarehouseModel) -> DataFrame:
     return s.withColumn("address_id", F.col("Customer_Id").cast("string"))
 
 
-def scd2_address(m: WarehouseModel, regions: DataFrame | None = None) -> DataFrame:
-    """Address history per customer, with full address text and region key."""
+def scd2_address(m: WarehouseModel, regions: DataFrame | None = None,
+                 existing: DataFrame | None = None) -> DataFrame:
+    """Address history per customer, with full address text and region key.
+
+    Versions in ``existing`` keep their surrogate key, as in the other histories.
+    """
     regions = regions if regions is not None else star_region(m)
     hist = scd2_history(_address_rows(m), "address_id", "batch_ts", ["source_file", "line_no"], ADDRESS_COLUMNS)
     hist = _dated(hist)
     hist = hist.withColumn("_code", region_code("Region")).join(
         regions.select(F.col("region_code").alias("_code"), "region_sk"), "_code", "left")
-    keyed = unique_ids(hist, "address_sk")
+    keyed = unique_ids(hist, "address_sk", existing, ["address_id", "version"])
     return keyed.select(
         "address_sk", "address_id", "version",
         F.col("Country").alias("country"), F.col("Region").alias("region"), F.col("State").alias("state"),
@@ -127,7 +134,8 @@ CUSTOMER_STAR_TRACKED = ["first_name", "last_name", "gender", "date_of_birth", "
                          "marital_status", "address_sk"]
 
 
-def scd2_customer_star(m: WarehouseModel, addresses: DataFrame | None = None) -> DataFrame:
+def scd2_customer_star(m: WarehouseModel, addresses: DataFrame | None = None,
+                       existing: DataFrame | None = None) -> DataFrame:
     """Customer history with split names and the address version; a new
     address version makes a new customer version."""
     addresses = addresses if addresses is not None else scd2_address(m)
@@ -143,7 +151,7 @@ def scd2_customer_star(m: WarehouseModel, addresses: DataFrame | None = None) ->
                     "address_sk"))
     hist = _dated(scd2_history(rows, "customer_id", "batch_ts", ["source_file", "line_no"],
                                CUSTOMER_STAR_TRACKED, carry=["source_file"]))
-    keyed = unique_ids(hist, "customer_sk")
+    keyed = unique_ids(hist, "customer_sk", existing, ["customer_id", "version"])
     return keyed.select(
         "customer_sk", "customer_id", "version", *CUSTOMER_STAR_TRACKED,
         "effective_from", "effective_to", "is_current",
@@ -154,12 +162,9 @@ POLICY_STAR_TRACKED = ["policy_name", "policy_type_sk", "term", "start_date", "c
                        "status", "premium_amount"]
 
 
-def scd2_policy(m: WarehouseModel, types: DataFrame | None = None,
-                customers: DataFrame | None = None) -> DataFrame:
-    """Policy history linked to its type and to the customer version current
-    on the day each version starts."""
+def policy_versions(m: WarehouseModel, types: DataFrame | None = None) -> DataFrame:
+    """Policy history linked to its type, from the policy feed alone."""
     types = types if types is not None else star_policy_type(m)
-    customers = customers if customers is not None else scd2_customer_star(m)
     s = (m.staged_policies.where(F.col("Policy_Id").isNotNull())
          .withColumn("_code", region_code("Policy_Type"))
          .join(types.select(F.col("policy_type_code").alias("_code"), "policy_type_sk"), "_code", "left"))
@@ -169,12 +174,19 @@ def scd2_policy(m: WarehouseModel, types: DataFrame | None = None,
                     F.col("Policy_End_Dt").alias("completion_date"), F.col("Policy_Status").alias("status"),
                     F.col("Premium_Amt").cast("decimal(18,2)").alias("premium_amount"),
                     F.col("Customer_Id").alias("customer_id"))
-    hist = _dated(scd2_history(rows, "policy_id", "batch_ts", ["source_file", "line_no"],
+    return _dated(scd2_history(rows, "policy_id", "batch_ts", ["source_file", "line_no"],
                                POLICY_STAR_TRACKED, carry=["customer_id"]))
-    linked = as_of_join(hist, customers, "customer_id", "customer_id", "effective_from",
+
+
+def scd2_policy(m: WarehouseModel, types: DataFrame | None = None,
+                customers: DataFrame | None = None, existing: DataFrame | None = None) -> DataFrame:
+    """Policy history linked to its type and to the customer version current
+    on the day each version starts."""
+    customers = customers if customers is not None else scd2_customer_star(m)
+    linked = as_of_join(policy_versions(m, types), customers, "customer_id", "customer_id", "effective_from",
                         "effective_from", "effective_to", ["customer_sk"], extend_first=False)
     linked = linked.withColumnRenamed("_v_customer_sk", "customer_sk")
-    keyed = unique_ids(linked, "policy_sk")
+    keyed = unique_ids(linked, "policy_sk", existing, ["policy_id", "version"])
     return keyed.select("policy_sk", "policy_id", "version", "policy_name", "policy_type_sk", "term",
                         "start_date", "completion_date", "status", "customer_id", "customer_sk",
                         "premium_amount", "effective_from", "effective_to", "is_current")
@@ -201,70 +213,102 @@ STAR_FACT_COLUMNS = ["fact_txn_sk", "txn_id", "policy_sk", "customer_sk", "date_
                      "policy_type_sk", "installment_number", "transaction_amount", "policy_amount",
                      "premium_paid", "late_fee", "days_late", "payment_status", "payment_method", "is_reversal"]
 
+_RESOLVED = "policy_sk is not null and customer_sk is not null and date_key is not null"
+_UNRESOLVED = f"not ({_RESOLVED})"
+
 
 class StarModel:
-    """The star dimensions built once and shared by the fact and its reports."""
+    """The star dimensions, built once and shared by the fact and its reports.
+
+    With a ``warehouse``, each dimension is published there and read back, and
+    rows that it already holds keep their surrogate keys.
+    """
 
-    def __init__(self, m: WarehouseModel, late_fee_rate: float = 0.0):
+    def __init__(self, m: WarehouseModel, late_fee_rate: float = 0.0, warehouse: Warehouse | None = None):
         self.m = m
-        self.regions = star_region(m)
-        self.types = star_policy_type(m)
-        self.addresses = scd2_address(m, self.regions)
-        self.customers = scd2_customer_star(m, self.addresses)
-        self.policies = scd2_policy(m, self.types, self.customers)
         self.late_fee_rate = late_fee_rate
+        self.counts: dict[str, int] = {}
+
+        def table(name: str, key: list[str], build: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+            if warehouse is None:
+                return build(None)
+            stored = warehouse.read(name) if warehouse.exists(name) else None
+            built = build(stored)
+            if stored is not None and not stored.join(built, key, "left_anti").isEmpty():
+                raise ValueError(f"{name} holds rows that these feeds do not lead to; load all batches together")
+            self.counts[name] = warehouse.publish_counted(name, built, {})
+            return warehouse.read(name)
+
+        self.regions = table("star_region", ["region_code"], lambda old: star_region(m, old))
+        self.types = table("star_policy_type", ["policy_type_code"], lambda old: star_policy_type(m, old))
+        self.addresses = table("dim_address_scd", ["address_id", "version"],
+                               lambda old: scd2_address(m, self.regions, old))
+        self.customers = table("dim_customer_scd", ["customer_id", "version"],
+                               lambda old: scd2_customer_star(m, self.addresses, old))
+        self.policies = table("dim_policy_scd", ["policy_id", "version"],
+                              lambda old: scd2_policy(m, self.types, self.customers, old))
 
     def resolved(self) -> DataFrame:
         """Every payment with its resolved keys (null where unresolved)."""
         pm = measures(self.m.staged_transactions, self.late_fee_rate)
         pm = pm.withColumn("txn_date", F.coalesce("paid", "due"))
+        # The region comes with the customer version, which is far smaller than the payments.
+        customers = self.customers.join(self.addresses.select("address_sk", "region_sk"), "address_sk", "left")
         j = as_of_join(pm, self.policies, "Policy_Id", "policy_id", "txn_date", "effective_from",
                        "effective_to", ["policy_sk", "policy_type_sk"], extend_first=True, prefix="_p_")
-        j = as_of_join(j, self.customers, "Customer_Id", "customer_id", "txn_date", "effective_from",
-                       "effective_to", ["customer_sk", "address_sk"], extend_first=True, prefix="_c_")
-        j = j.join(self.addresses.select(F.col("address_sk").alias("_c_address_sk"), "region_sk"),
-                   "_c_address_sk", "left")
+        j = as_of_join(j, customers, "Customer_Id", "customer_id", "txn_date", "effective_from",
+                       "effective_to", ["customer_sk", "region_sk"], extend_first=True, prefix="_c_")
         return j.select(
             *[c for c in pm.columns],
             F.col("_p_policy_sk").alias("policy_sk"), F.col("_c_customer_sk").alias("customer_sk"),
             (F.year("txn_date") * 10000 + F.month("txn_date") * 100 + F.dayofmonth("txn_date"))
             .cast("int").alias("date_key"),
-            "region_sk", F.col("_p_policy_type_sk").alias("policy_type_sk"))
+            F.col("_c_region_sk").alias("region_sk"), F.col("_p_policy_type_sk").alias("policy_type_sk"))
 
     def fact_and_rejects(self) -> tuple[DataFrame, DataFrame]:
-        r = self.resolved()
-        ok = F.col("policy_sk").isNotNull() & F.col("customer_sk").isNotNull() & F.col("date_key").isNotNull()
-        fact = unique_ids(r.where(ok), "fact_txn_sk")
-        rejects = r.where(~ok).select(*MEASURE_COLUMNS, "txn_date", "policy_sk", "customer_sk")
-        return fact, rejects
+        """Numbered fact rows, and the payments whose keys do not resolve."""
+        r = unique_ids(self.resolved(), "fact_txn_sk")
+        rejects = r.where(_UNRESOLVED).select(*MEASURE_COLUMNS, "txn_date", "policy_sk", "customer_sk")
+        return r.where(_RESOLVED).select(*STAR_FACT_COLUMNS), rejects
 
-    def fact(self) -> DataFrame:
-        return self.fact_and_rejects()[0].select(*STAR_FACT_COLUMNS)
 
+def load_star(m: WarehouseModel, warehouse: Warehouse) -> dict[str, int]:
+    """Publish the whole star schema and return the row count of each table.
 
-def star_fact(m: WarehouseModel) -> DataFrame:
-    return StarModel(m).fact()
-
-
-def write_star_fact(m: WarehouseModel, warehouse: Warehouse) -> dict[str, int]:
-    """Publish the star fact partitioned by year and its unresolved rows as a
-    reject table, after checking that every dimension key of the fact resolves.
+    The calendar, lookups and histories come first, then the fact, partitioned
+    by year, and the payments that do not resolve. Loading again keeps the
+    surrogate keys of known rows. A fact with a key that no published dimension
+    holds is not published.
     """
-    sm = StarModel(m)
+    sm = StarModel(m, warehouse=warehouse)
+    sm.counts["dim_date"] = warehouse.publish_counted("dim_date", dim_date(m), {})
     fact, rejects = sm.fact_and_rejects()
-    fact = fact.select(*STAR_FACT_COLUMNS, (F.col("date_key") / 10000).cast("int").alias("year"))
-    orphans = {
-        "policy_sk": fact.join(sm.policies.select("policy_sk"), "policy_sk", "left_anti").count(),
-        "customer_sk": fact.join(sm.customers.select("customer_sk"), "customer_sk", "left_anti").count(),
-    }
-    if any(orphans.values()):
-        raise ValueError(f"star fact keys do not resolve: {orphans}")
-    return {
-        "star_fact_policy_txn": warehouse.publish_counted("star_fact_policy_txn", fact, {}, ["year"]),
+    dimensions = {"policy_sk": sm.policies, "customer_sk": sm.customers, "date_key": warehouse.read("dim_date"),
+                  "region_sk": sm.regions, "policy_type_sk": sm.types}
+    check_star_keys(fact, dimensions)
+    check_star_keys(sm.customers, {"address_sk": sm.addresses})
+    by_year = fact.withColumn("year", (F.col("date_key") / 10000).cast("int"))
+    return sm.counts | {
         "star_fact_rejects": warehouse.publish_counted("star_fact_rejects", rejects, {}),
+        "star_fact_policy_txn": warehouse.publish_counted("star_fact_policy_txn", by_year, {}, ["year"]),
     }
 
 
+def check_star_keys(rows: DataFrame, dimensions: dict[str, DataFrame]) -> None:
+    """Raise an error if a non-null key of ``rows`` is missing from its dimension."""
+    missing = {key: rows.select(key).where(F.col(key).isNotNull()).distinct().join(
+        dimension.select(key), key, "left_anti").count() for key, dimension in dimensions.items()}
+    if any(missing.values()):
+        raise ValueError(f"star keys do not resolve: {missing}")
+
+
+def star_fact(m: WarehouseModel) -> DataFrame:
+    """The fact of a star schema published below the checkpoint root."""
+    warehouse = Warehouse(m.spark, scratch_dir(m.spark, "star"))
+    load_star(m, warehouse)
+    return warehouse.read("star_fact_policy_txn").select(*STAR_FACT_COLUMNS)
+
+
 def star_report(m: WarehouseModel) -> DataFrame:
     """Star fact totals by calendar month, region code and policy type code.
 
@@ -272,8 +316,7 @@ def star_report(m: WarehouseModel) -> DataFrame:
     result then picks up the codes.
     """
     sm = StarModel(m)
-    fact = sm.fact()
-    per = fact.groupBy((F.col("date_key") / 10000).cast("int").alias("year"),
+    per = sm.resolved().where(_RESOLVED).groupBy((F.col("date_key") / 10000).cast("int").alias("year"),
                        ((F.col("date_key") / 100).cast("int") % 100).alias("month"),
                        "region_sk", "policy_type_sk").agg(
         F.count(F.lit(1)).alias("txn_count"), F.sum("transaction_amount").alias("amount_total"),
@@ -296,7 +339,7 @@ def _policy_pairs(policies: DataFrame) -> DataFrame:
 
 def premium_changes(m: WarehouseModel) -> DataFrame:
     """Premium re-ratings between consecutive policy versions, per type and year."""
-    pairs = _policy_pairs(scd2_policy(m))
+    pairs = _policy_pairs(policy_versions(m))
     old, new = F.col("prev_premium"), F.col("premium_amount")
     rerated = pairs.where(old.isNotNull() & new.isNotNull() & (old > 0) & (new > 0) & (old != new))
     change = (new.cast("double") - old.cast("double")) / old.cast("double") * 100
@@ -306,7 +349,7 @@ def premium_changes(m: WarehouseModel) -> DataFrame:
 
 def policy_status_history(m: WarehouseModel) -> DataFrame:
     """Status transitions over consecutive policy versions, by type and from-to status."""
-    pairs = _policy_pairs(scd2_policy(m))
+    pairs = _policy_pairs(policy_versions(m))
     return (pairs.where(~F.col("prev_status").eqNullSafe(F.col("status")))
             .groupBy("policy_type_sk", F.col("prev_status").alias("from_status"), F.col("status").alias("to_status"))
             .agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("policy_id").alias("policies")))
@@ -323,7 +366,7 @@ def active_policies_by_month(m: WarehouseModel) -> DataFrame:
         return m.spark.createDataFrame([], "month_end date, policy_type_sk bigint, active bigint")
     first_end = F.last_day(F.lit(b["lo"].date()))
     last_end = F.last_day(F.lit(b["hi"].date()))
-    v = scd2_policy(m).where(F.col("status") == "Active")
+    v = policy_versions(m).where(F.col("status") == "Active")
     start_m = F.year("effective_from") * 12 + F.month("effective_from") - 1
     end_date = F.coalesce(F.col("effective_to"), last_end)
     end_m = F.year(end_date) * 12 + F.month(end_date) - 1
@@ -346,7 +389,7 @@ def lapse_rate_by_type(m: WarehouseModel) -> DataFrame:
     at most the policy's lifetime in years; the last batch date closes open
     versions.
     """
-    history = scd2_policy(m)
+    history = policy_versions(m)
     b = m.feeds.policies.agg(F.max("batch_ts").alias("hi")).first()["hi"]
     if b is None:
         return m.spark.createDataFrame([], "policy_type_sk bigint, year int, exposed bigint, lapsed bigint, "

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from coverhouse.plans import star as ST
 from coverhouse.plans.model import WarehouseModel
-from tests.oracle import assert_same_rows, duck
+from coverhouse.sources.storage import Warehouse
+from tests.oracle import assert_same_rows, duck, rows_of_spark
 
 
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
@@ -90,15 +94,45 @@ def test_policy_history_reports_run(spark, sf_small):
     assert active.count() > 0
 
 
-def test_star_fact_is_published_by_year(spark, sf_small, scratch):
-    from coverhouse.sources.storage import Warehouse
-    m = WarehouseModel(spark, sf_small)
+def test_published_star_joins_up_and_keeps_its_keys(spark, odd_dir, scratch):
+    m = WarehouseModel(spark, odd_dir)
     wh = Warehouse(spark, f"{scratch}/wh")
-    counts = ST.write_star_fact(m, wh)
+    counts = ST.load_star(m, wh)
     assert counts["star_fact_policy_txn"] + counts["star_fact_rejects"] == m.feeds.payments.count()
-    import os
-    path = wh.current_path("star_fact_policy_txn").replace("file:", "")
-    assert any(d.startswith("year=") for d in os.listdir(path))
+    assert any(d.startswith("year=") for d in os.listdir(wh.current_path("star_fact_policy_txn").replace("file:", "")))
+    keys = {"star_region": "region_sk", "star_policy_type": "policy_type_sk", "dim_address_scd": "address_sk",
+            "dim_customer_scd": "customer_sk", "dim_policy_scd": "policy_sk"}
+    before = {name: Counter(rows_of_spark(wh.read(name))) for name in keys}
+    assert ST.load_star(m, wh) == counts
+    assert {name: Counter(rows_of_spark(wh.read(name))) for name in keys} == before
+    fact = wh.read("star_fact_policy_txn")
+    for name, key in [*list(keys.items())[:2], *list(keys.items())[3:], ("dim_date", "date_key")]:
+        assert fact.where(F.col(key).isNotNull()).join(wh.read(name), key, "left_anti").isEmpty()
+
+
+def test_later_batches_extend_the_published_star(spark, sf_small, scratch):
+    feed = spark.read.parquet(f"{sf_small}/customer_feed.parquet")
+    batches = sorted(r.batch_ts for r in feed.select("batch_ts").distinct().collect())
+    early = f"{scratch}/early"
+    for name in ("policy_feed", "premium_txn"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").write.parquet(f"{early}/{name}.parquet")
+    feed.where(F.col("batch_ts") <= batches[len(batches) // 2]).write.parquet(f"{early}/customer_feed.parquet")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    ST.load_star(WarehouseModel(spark, early), wh)
+    old = {(r.customer_id, r.version): r.customer_sk for r in wh.read("dim_customer_scd").collect()}
+    ST.load_star(WarehouseModel(spark, sf_small), wh)
+    new = {(r.customer_id, r.version): r.customer_sk for r in wh.read("dim_customer_scd").collect()}
+    assert len(new) > len(old) and {k: new[k] for k in old} == old
+    assert len(set(new.values())) == len(new)
+    with pytest.raises(ValueError, match="load all batches together"):
+        ST.load_star(WarehouseModel(spark, early), wh)
+
+
+def test_missing_star_keys_are_refused(spark):
+    rows = spark.createDataFrame([(1,), (2,), (None,)], "region_sk long")
+    ST.check_star_keys(rows, {"region_sk": spark.range(1, 3).withColumnRenamed("id", "region_sk")})
+    with pytest.raises(ValueError, match="region_sk"):
+        ST.check_star_keys(rows, {"region_sk": spark.range(1, 2).withColumnRenamed("id", "region_sk")})
 
 
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
