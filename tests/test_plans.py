@@ -12,11 +12,16 @@ from coverhouse.plans import staging as S
 from coverhouse.plans import star as ST
 from coverhouse.plans.model import WarehouseModel
 
+def resolved_payments(m):
+    """The joins behind the star fact, which itself is read back from storage."""
+    return ST.StarModel(m).resolved()
+
+
 BUILDS = [R.policy_type_changes, R.policy_type_changes_by_policy, R.total_by_customer, R.total_auto,
           R.total_region_term_year, R.marital_status_changes, R.enriched_transactions, D.scd2_customer,
           D.fact_policy_txn, D.customer_changes_per_batch, D.region_moves, P.payment_measures,
           P.late_payment_summary, P.running_premium_by_policy, S.stage_customers, S.load_audit_counts,
-          ST.point_in_time_customer, ST.star_fact, ST.active_policies_by_month, P.top_customers_by_premium]
+          ST.point_in_time_customer, resolved_payments, ST.active_policies_by_month, P.top_customers_by_premium]
 
 
 def _plan(df) -> str:
