@@ -1,9 +1,10 @@
 """Find passages of test items in training documents, edited copies included.
 
-Runs of three words seed the search. Of each item's runs, the half that the
-corpus holds least often is used, so that common phrases start no work. Around
-every seed a Smith-Waterman alignment of words scores the passage against the
-item: replaced, added and missing words lower the score but do not hide a copy.
+Three words of an item, in a row or with one word left out between the second
+and the third, seed the search. All of an item's seeds are used, as an edited copy
+may keep any of them. Where a seed occurs, the words around it are looked up among the
+item's; if enough of them are there, a Smith-Waterman alignment scores the
+passage: replaced, added and missing words lower the score but do not hide a copy.
 """
 
 from __future__ import annotations
@@ -17,9 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverhouse.llm.words import byte_classes, hashed_texts, shingles
+from coverhouse.llm.words import byte_classes, hashed_texts, mix
 
 SEED_WORDS = 3
+#: Places of a seed's words. Every third word may be replaced, which breaks all
+#: runs of three but leaves the second form.
+SEED_FORMS = ((0, 1, 2), (0, 1, 3))
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Share of the highest possible score from which a passage counts as a copy;
 #: about every third word of an item may be replaced.
@@ -29,6 +33,7 @@ BLOCK_CHARS = 20_000_000
 
 _TABLE = byte_classes("letters")
 _FILTER_BITS = 22
+_WEIGHTS = mix(np.arange(1, SEED_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def best_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -48,6 +53,19 @@ def best_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def seeds_in(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, places) of all seeds in a text."""
+    hashes, places = [words[:0]], [np.zeros(0, np.int64)]
+    for number, form in enumerate(SEED_FORMS, 1):
+        n = max(0, len(words) - form[-1])
+        total = np.full(n, number, dtype=np.uint64)
+        for k, at in enumerate(form):
+            total += words[at:at + n] * _WEIGHTS[k]
+        hashes.append(mix(total))
+        places.append(np.arange(n))
+    return np.concatenate(hashes), np.concatenate(places)
+
+
 @dataclass
 class Seeds:
     """Seeds of a block of items: sorted hashes, and for each its item and place."""
@@ -60,81 +78,56 @@ class Seeds:
 
     @classmethod
     def of(cls, ids: list, items: list[np.ndarray]) -> Seeds:
-        runs = [shingles(x, SEED_WORDS) if len(x) >= SEED_WORDS else x[:0] for x in items]
-        hashes = np.concatenate([*runs, np.zeros(0, np.uint64)])
-        item = np.repeat(np.arange(len(items)), [len(r) for r in runs])
-        place = np.concatenate([*(np.arange(len(r)) for r in runs), np.zeros(0, np.int64)])
+        found = [seeds_in(x) for x in items]
+        hashes = np.concatenate([*(h for h, _ in found), np.zeros(0, np.uint64)])
+        item = np.repeat(np.arange(len(items)), [len(h) for h, _ in found])
+        place = np.concatenate([*(p for _, p in found), np.zeros(0, np.int64)])
         order = np.argsort(hashes, kind="stable")
-        return cls(ids, items, hashes[order], item[order], place[order].astype(np.int64))
-
-    def keep(self, chosen: np.ndarray) -> Seeds:
-        return Seeds(self.ids, self.items, self.hashes[chosen], self.item[chosen], self.place[chosen])
+        return cls(ids, items, hashes[order], item[order], place[order])
 
     def filter(self) -> np.ndarray:
-        """Table that tells most other runs from seeds by their lowest bits."""
+        """Table that tells most other hashes from seeds by their lowest bits."""
         table = np.zeros(1 << _FILTER_BITS, dtype=bool)
         table[(self.hashes & np.uint64(len(table) - 1)).astype(np.int64)] = True
         return table
 
     def found(self, words: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(places in a text, first index of the seed there)."""
-        if len(words) < SEED_WORDS or not len(self.hashes):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        runs = shingles(words, SEED_WORDS)
-        maybe = np.flatnonzero(table[(runs & np.uint64(len(table) - 1)).astype(np.int64)])
-        at = np.minimum(np.searchsorted(self.hashes, runs[maybe]), len(self.hashes) - 1)
-        hit = self.hashes[at] == runs[maybe]
-        return maybe[hit], at[hit]
-
-
-def _count_seeds(documents: DataFrame, seeds: Seeds) -> np.ndarray:
-    """In how many documents each seed occurs."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, total = seeds.filter(), np.zeros(len(seeds.hashes), dtype=np.int64)
-        for batch in batches:
-            for _, words in hashed_texts(batch.column(0), _TABLE):
-                total[np.unique(seeds.found(words, table)[1])] += 1
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"seed": pa.array(at, pa.int64()), "n": pa.array(total[at], pa.int64())})
-
-    rows = documents.select("text").mapInArrow(count, "seed bigint, n bigint").groupBy("seed").agg(
-        F.sum("n").alias("n")).toPandas()  # at most one row for each seed of the block
-    counts = np.zeros(len(seeds.hashes), dtype=np.int64)
-    counts[rows["seed"].to_numpy(dtype=np.int64)] = rows["n"].to_numpy(dtype=np.int64)
-    # Equal seeds were counted at the first of them.
-    return counts[np.searchsorted(seeds.hashes, seeds.hashes)]
-
-
-def rare_seeds(documents: DataFrame, seeds: Seeds) -> Seeds:
-    """Of each item, the half of the seeds that the fewest documents hold."""
-    counts = _count_seeds(documents, seeds)
-    order = np.lexsort((seeds.place, counts, seeds.item))
-    start = np.searchsorted(seeds.item[order], seeds.item[order])
-    size = np.bincount(seeds.item, minlength=len(seeds.items))[seeds.item[order]]
-    return seeds.keep(np.sort(order[np.arange(len(order)) - start < np.ceil(size / 2)]))
+        """(item, place in a text where it would begin) of every seed there, sorted."""
+        hashes, places = seeds_in(words)
+        maybe = np.flatnonzero(table[(hashes & np.uint64(len(table) - 1)).astype(np.int64)])
+        first = np.searchsorted(self.hashes, hashes[maybe])
+        count = np.searchsorted(self.hashes, hashes[maybe], side="right") - first
+        seed = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        item, begin = self.item[seed], np.repeat(places[maybe], count) - self.place[seed]
+        order = np.lexsort((begin, item))
+        return item[order], begin[order]
 
 
 def copies_in(words: np.ndarray, seeds: Seeds, table: np.ndarray, least: float) -> list[tuple[int, float, int, int]]:
     """(item, score, first word, end word) of the items copied in a text, the
     best passage of each."""
-    place, first = seeds.found(words, table)
-    last = np.searchsorted(seeds.hashes, seeds.hashes[first], side="right")
     best: dict[int, tuple[float, int, int]] = {}
-    done: dict[int, int] = {}
-    for at, lo, hi in zip(place.tolist(), first.tolist(), last.tolist()):
-        for s in range(lo, hi):
-            item = int(seeds.item[s])
-            length = len(seeds.items[item])
-            if at < done.get(item, -1):  # inside a passage that is already aligned
-                continue
-            start = max(0, at - int(seeds.place[s]) - length // 4)
-            end = min(len(words), start + length + length // 2 + 1)
-            done[item] = at + length - int(seeds.place[s])
-            score, to = best_alignment(seeds.items[item], words[start:end])
-            share = score / (MATCH * length)
-            if share >= least and share > best.get(item, (0.0,))[0]:
-                _, back = best_alignment(seeds.items[item][::-1], words[start:start + to][::-1])
-                best[item] = (share, start + to - back, start + to)
+    items, begins = seeds.found(words, table)
+    at = 0
+    while at < len(items):
+        # Seeds that place the item close together share one passage.
+        number, begin = int(items[at]), int(begins[at])
+        item = seeds.items[number]
+        length = len(item)
+        last = at
+        while last + 1 < len(items) and items[last + 1] == number and begins[last + 1] <= begin + length // 4:
+            last += 1
+        start = max(0, begin - length // 4)
+        passage = words[start:int(begins[last]) + length + length // 4 + 1]
+        at = last + 1
+        # No alignment matches more words than the passage has in common with the item.
+        if np.isin(passage, item).sum() / length < least:
+            continue
+        score, to = best_alignment(item, passage)
+        share = score / (MATCH * length)
+        if share >= least and share > best.get(number, (0.0,))[0]:
+            _, back = best_alignment(item[::-1], passage[:to][::-1])
+            best[number] = (share, start + to - back, start + to)
     return [(item, *found) for item, found in sorted(best.items())]
 
 
@@ -160,8 +153,7 @@ def find_copies(documents: DataFrame, benchmark: DataFrame, least: float = LEAST
     """
     schema = "doc_id bigint, item_id bigint, score double, first_word bigint, end_word bigint"
     found = documents.sparkSession.createDataFrame([], schema)
-    for block in _blocks(benchmark):
-        seeds = rare_seeds(documents, block)
+    for seeds in _blocks(benchmark):
 
         def scan(batches: Iterator[pa.RecordBatch], seeds: Seeds = seeds) -> Iterator[pa.RecordBatch]:
             table = seeds.filter()
@@ -181,8 +173,7 @@ def find_copies(documents: DataFrame, benchmark: DataFrame, least: float = LEAST
 def drop_copies(documents: DataFrame, benchmark: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
     """Documents that hold no copy of a test item, with all their columns."""
     names, schema = documents.columns, documents.schema
-    for block in _blocks(benchmark):
-        seeds = rare_seeds(documents, block)
+    for seeds in _blocks(benchmark):
 
         def clean(batches: Iterator[pa.RecordBatch], seeds: Seeds = seeds) -> Iterator[pa.RecordBatch]:
             table = seeds.filter()

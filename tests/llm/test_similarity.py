@@ -86,6 +86,14 @@ def test_edited_copies_of_test_items_are_found(spark, corpus, prose):
     assert decontamination.find_copies(docs, tests.where("false")).isEmpty()
 
 
+def test_copies_with_many_replaced_words_are_found(spark, corpus, prose):
+    items = [prose(n) for n in (16, 24, 40, 59)]
+    tests = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = [(10 * every + k, f"{prose(50)} {_edit(item, every)} {prose(50)}") for every in (5, 4, 3) for k, item in enumerate(items)]
+    found = decontamination.find_copies(corpus(docs), tests).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == sorted((doc, doc % 10) for doc, _ in docs)
+
+
 def test_fingerprints_follow_the_next_document(corpus, prose):
     rows = [(k, prose(100)) for k in range(30)] + [(50, "same text here"), (51, "same text here"), *ODD]
     got = imatch.fingerprint_documents(corpus(rows)).collect()
