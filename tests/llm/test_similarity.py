@@ -75,6 +75,21 @@ def test_repeated_lines_keep_their_first_occurrence(corpus, prose):
     assert lines.remove_repeated_lines(docs.where("false")).isEmpty()
 
 
+def test_lines_with_edited_words_are_removed(corpus, prose):
+    originals = [prose(n) for n in (5, 8, 11, 20, 27, 40) for _ in range(5)]
+    edited = [_edit(x, 4) for x in originals]
+    out = lines.remove_repeated_lines(corpus([(1, "\n".join(originals)), (2, "\n".join(edited))])).collect()
+    assert {r.doc_id: r.removed_lines for r in out} == {1: 0, 2: len(edited)}
+
+
+def test_close_lines_are_found_among_many_that_share_words(corpus, prose):
+    shared = "extraordinarily straightforward considerations notwithstanding"
+    strangers = [f"{shared} {prose(12)}" for _ in range(200)]
+    copies = [_edit(x, 7) for x in strangers[::10]]
+    out = lines.remove_repeated_lines(corpus([(1, "\n".join(strangers)), (2, "\n".join(copies))])).collect()
+    assert {r.doc_id: r.removed_lines for r in out} == {1: 0, 2: len(copies)}
+
+
 def test_edited_copies_of_test_items_are_found(spark, corpus, prose):
     item, other = prose(40), prose(40)
     tests = spark.createDataFrame([(1, item), (2, other), (3, None), (4, "")], "item_id long, text string")
