@@ -45,10 +45,10 @@ def poisson_count(uniform: Column, rate: Column) -> Column:
     """Smallest k whose cumulative Poisson probability exceeds ``uniform``.
 
     Rates above 30 are split off as whole repetitions, so the search stays
-    short: 30 of the rate are drawn, the rest is repeated as is.
+    short: 30 to 31 of the rate are drawn, the rest is repeated as is.
     """
-    drawn = F.least(rate, F.lit(30.0))
-    fixed = F.floor(rate - drawn).cast("int")
+    fixed = F.floor(F.greatest(rate - 30, F.lit(0.0))).cast("int")
+    drawn = rate - fixed
     none = F.exp(-drawn)
     steps = F.sequence(F.lit(1), F.lit(90))
     # Each step adds the next probability while the sum has not passed ``uniform``.

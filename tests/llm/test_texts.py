@@ -40,7 +40,7 @@ def test_language_of_odd_rows(corpus):
 
 def test_poisson_counts_follow_the_distribution(spark):
     rows = spark.range(20_000).select(F.shiftrightunsigned(F.xxhash64("id"), 12).cast("double").alias("u"))
-    for rate in (0.3, 2.5, 41.0):
+    for rate in (0.3, 2.5, 30.9, 41.0, 41.9):
         n = rows.select(mixing.poisson_count(F.col("u") / float(1 << 52), F.lit(rate)).alias("n")).agg(
             F.avg("n"), F.var_samp("n")).first()
         assert abs(n[0] - rate) < 5 * math.sqrt(rate / 20_000) and abs(n[1] / min(rate, 30) - 1) < 0.1
