@@ -19,19 +19,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
+PREDICTED = ("lang_pred", "score")
 #: Features: n-grams are hashed to this many slots.
 SLOTS = 1 << 13
 ORDERS = (1, 2, 3)
 #: At most about this many labelled documents are sampled for training, spread
-#: evenly over the languages; a text gives its first TRAIN_CHARS characters.
+#: evenly over the languages.
 TRAIN_DOCUMENTS = 3000
-TRAIN_CHARS = 4000
 PIECE = 1 << 18
 
-_LETTER = re.compile(r"[^\W\d_]")
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text has anything to tell a language by."""
+    return any(map(str.isalpha, text or ""))
+
+
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """(slots, counts) of a text's hashed character n-grams, letters lower-cased
     and everything between words taken as one blank."""
@@ -70,7 +74,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and its probability; ``und`` and 0 for a text without letters."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not self.languages or not has_letter(text):
             return UNKNOWN, 0.0
         p = self.probabilities(*self.features(*ngram_counts(text)))
         best = int(p.argmax())
@@ -137,7 +141,7 @@ def training_sample(labelled: DataFrame, limit: int = TRAIN_DOCUMENTS) -> DataFr
     for lang, count in sizes.items():
         share = F.when(F.col("lang") == lang, min(1.0, each / count)).otherwise(share)
     chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < share * (1 << 30)
-    return labelled.where(chosen).select("lang", F.substring("text", 1, TRAIN_CHARS).alias("text"))
+    return labelled.where(chosen).select("lang", "text")
 
 
 def fit_language_model(labelled: DataFrame, limit: int = TRAIN_DOCUMENTS) -> LanguageModel:
@@ -147,8 +151,18 @@ def fit_language_model(labelled: DataFrame, limit: int = TRAIN_DOCUMENTS) -> Lan
     the model knows no language and answers ``und``.
     """
     sample = training_sample(labelled.where("lang is not null and text is not null"), limit)
-    rows = sorted(tuple(r) for r in sample.collect() if _LETTER.search(r["text"]))
-    return train([ngram_counts(text) for _, text in rows], [lang for lang, _ in rows])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [(lang.as_py(), text.as_py()) for lang, text in zip(*batch.columns)]
+            kept = [(lang, *ngram_counts(text)) for lang, text in kept if has_letter(text)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[0] for r in kept], pa.string()), *[pa.array([r[k].tobytes() for r in kept], pa.binary())
+                                                                for k in (1, 2)]], ["lang", "slots", "counts"])
+
+    # Whole texts are counted in the tasks; the driver gets at most SLOTS counts of each.
+    rows = sorted(tuple(r) for r in sample.mapInArrow(count, "lang string, slots binary, counts binary").collect())
+    return train([(np.frombuffer(s, np.int32), np.frombuffer(c, np.float32)) for _, s, c in rows], [r[0] for r in rows])
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -165,9 +179,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel, keep: tuple[s
                  pa.array([x[1] for x in found], pa.float64())],
                 [*batch.schema.names[1:], "lang_pred", "score"])
 
-    kept = documents.select(F.col("text").alias("read_text"), *keep)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields[1:])
-    return kept.mapInArrow(predict, f"{schema}, lang_pred string, score double")
+    kept = documents.select(F.col("text").alias("read_text"), *[F.col(c).alias(f"own_{i}") for i, c in enumerate(keep)])
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept.schema.fields[1:])
+    return kept.mapInArrow(predict, f"{schema}, lang_pred string, score double").toDF(*keep, *PREDICTED)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -190,5 +204,6 @@ def keep_identified(documents: DataFrame, least_score: float = 0.5) -> DataFrame
     """
     model = fit_language_model(documents.where(~held_out(F.col("doc_id"))))
     names = documents.columns
-    return identify_languages(documents, model, tuple(names)).where(
-        (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select(*names)
+    plain = documents.toDF(*[c if c == "text" else f"kept_{i}" for i, c in enumerate(names)])
+    found = identify_languages(plain, model, tuple(plain.columns))
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).drop(*PREDICTED).toDF(*names)

@@ -82,7 +82,7 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
     for start, end in _emails(text):
         yield "email", start, end
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(digits := part.lstrip("0")) <= 3 and int(digits or 0) <= 255 for part in m[0].split(".")):
             yield "ip", m.start(), m.end()
     for m in _CARD.finditer(text):
         digits = _digits(m[0]) if m.end() - m.start() <= 40 else ""

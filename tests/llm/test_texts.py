@@ -15,6 +15,7 @@ def test_personal_data_spans():
     assert found == [("email", "ann.b@mail.example.com"), ("email", "a@b.c"), ("email", "_d@e.f"), ("ip", "10.0.0.255"),
                      ("card", "4111 1111 1111 1111"), ("phone", "+1 (988) 555-2485"), ("iban", "GB82 WEST 1234 5698 7654 32")]
     assert pii.find_spans("") == [] and pii.find_spans("7" * 200_000) == []
+    assert pii.find_spans("1.2.3." + "0" * 5000 + "4") == [("ip", 0, 5007, 0.6)]  # longer than a number may be
 
 
 def test_personal_data_of_odd_rows(corpus):
@@ -30,10 +31,12 @@ def test_language_of_held_out_documents(spark, sf_mid):
 
 
 def test_language_of_odd_rows(corpus):
-    docs = corpus([(1, None), (2, ""), (3, "12 !? 34"), (4, "words")])
+    docs = corpus([(1, None), (2, ""), (3, "12² !? ½"), (4, "words")])
     model = language.fit_language_model(docs)
     assert {r.doc_id: r.lang_pred for r in language.identify_languages(docs, model).collect()} == {
         1: "und", 2: "und", 3: "und", 4: "en"}
+    named = corpus([(k, "words") for k in range(9)]).withColumns({"score": F.lit("x"), "lang_pred": F.lit(1)})
+    assert [tuple(r)[-2:] for r in language.keep_identified(named).collect()] == [("x", 1)] * 9
     nothing = language.fit_language_model(docs.where("false"))
     assert nothing.predict("words") == ("und", 0.0)
 
@@ -61,6 +64,20 @@ def test_main_text_of_pages():
     assert html_text.main_texts([page, ""]) == ["A&B\none two three\nfour é", ""]
 
 
+def test_layout_names_do_not_hide_the_text():
+    pages = {"<body class='has-sidebar'><main>Story</main></body>": "Story",
+             "<article class='post no-comments'><p>Story</article>": "Story",
+             "<main><section id='related-work'>Prior art</section><div class='related-posts'>More</div></main>": "Prior art",
+             "<article><p class=notice>Cookies<p>The story</article>": "The story",
+             "<article><ul><li class=ad>Buy<li>One<ul><li>Two</ul><li>Three</ul></article>": "One\nTwo\nThree"}
+    assert html_text.main_texts(list(pages)) == list(pages.values())
+
+
+def test_equal_pages_keep_their_text():
+    story = "<p>one story that was published twice under two addresses of the same host</p>"
+    assert html_text.main_texts([story, story]) == [story[3:-4]] * 2
+
+
 def test_text_that_a_host_repeats_is_removed():
     notice = "this site keeps the same long paragraph on every single page that it has"
     pages = [f"<body><p>{notice}</p><p>page {k} tells story number {k} in words of its own {k}</p></body>" for k in "abc"]
