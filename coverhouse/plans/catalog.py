@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from coverhouse.plans import reports
@@ -107,3 +107,45 @@ run_export_table_csv = from_folder(export_table_csv)
 
 # Reference SQL (DuckDB, over the raw feeds).
 EXPORT_TABLE_CSV_SQL = f"SELECT {', '.join(EXPORT_COLUMNS)} FROM customer_feed"
+
+
+#: The standing reports by letter, and the column that each adds up.
+REPORT_LETTERS = {"b": ("policy_type_changes", None), "c": ("total_by_customer", "Total_Policy_Amt"),
+                  "d": ("total_auto", "total_auto"), "e": ("total_region_term_year", "total_east_west_quarterly_2012"),
+                  "f": ("marital_status_changes", None), "g": ("enriched_transactions", "Total_Policy_Amt")}
+
+
+def export_reports(m: WarehouseModel, folder: str) -> DataFrame:
+    """Write every named report whole as CSV with a header to ``folder/<letter>``.
+
+    The customer history, the policies and the fact are stored once and serve all
+    reports. Rows and amounts are counted while a report is written and must be
+    the same in the file that is read back. Returns ``report``, ``row_count`` and
+    ``amount_total``, null where a report has no amount.
+    """
+    warehouse = Warehouse(m.spark, scratch_dir(m.spark, "reports"))
+    stored = WarehouseModel(m.spark, m.feeds.source_dir)
+    for layer in ("dim_customer", "dim_policy", "fact"):
+        warehouse.publish(layer, getattr(stored, layer))
+        setattr(stored, layer, warehouse.read(layer))
+    results = []
+    for letter, (name, amount) in REPORT_LETTERS.items():
+        report = NAMED_REPORTS[name](stored)
+        total = F.sum(F.col(amount) if amount else F.lit(None)).cast("decimal(38,2)").alias("amount_total")
+        sizes = [F.count(F.lit(1)).alias("row_count"), total]
+        written = Observation()
+        write_csv(report.observe(written, *sizes), f"{folder}/{letter}")
+        read = read_csv_typed(m.spark, f"{folder}/{letter}", report.schema).agg(*sizes).first()
+        if tuple(written.get.values()) != tuple(read):
+            raise OSError(f"report {name}: wrote {written.get}, read {read}")
+        results.append((letter, *read))
+    return m.spark.createDataFrame(results, "report string, row_count bigint, amount_total decimal(38,2)")
+
+
+def export_named_reports(m: WarehouseModel) -> DataFrame:
+    """Export all named reports below the checkpoint root."""
+    return export_reports(m, scratch_dir(m.spark, "report-files"))
+
+
+run_export_named_reports = from_folder(export_named_reports)
+

@@ -8,6 +8,11 @@ load id is skipped, so a load stopped at any point is restarted by running
 it again with the same id: finished steps are not redone, unfinished ones
 start over from durable inputs, and no row is doubled or lost. The first
 failing step stops the load with its error.
+
+A later load adds to what earlier ones landed: a line that is stored already is
+not landed again, so folders may overlap or hold new files only. The tables
+behind are built from all landed lines. ``plans.deliveries`` keeps a warehouse
+up to date at a cost that follows the changes.
 """
 
 from __future__ import annotations
@@ -17,10 +22,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coverhouse.operators.keys import keys_above
-from coverhouse.plans.dimensions import extend_history
 from coverhouse.plans.model import (
     WarehouseModel, customer_history, first_policy_rows, first_policy_types, numbered_addresses,
     numbered_regions, stage_customer_rows, stage_policy_rows, stage_transaction_rows, transaction_fact,
@@ -42,21 +45,21 @@ class Step:
 
 
 def _steps(m: WarehouseModel) -> list[Step]:
+    def land(wh: Warehouse, feed: str) -> DataFrame:
+        """The landed lines of earlier loads, with those that this folder adds."""
+        delivered = landed(m, feed)
+        if not wh.exists(f"raw_{feed}"):
+            return delivered
+        line = ["source_file", "line_no"]
+        stored = wh.read(f"raw_{feed}")
+        return stored.unionByName(delivered.join(stored.select(*line).distinct(), line, "left_anti"))
+
     def dim_customer(wh: Warehouse) -> DataFrame:
-        staged = wh.read("stg_customers")
-        if wh.exists("dim_customer"):
-            stored = wh.read("dim_customer")
-            known = stored.agg(F.min("valid_from").alias("first"), F.max("valid_from").alias("last"),
-                               F.max("customer_sk").alias("key")).first()
-            first = staged.agg(F.min("batch_ts")).first()[0]
-            # A feed that starts after the stored history goes on from it; any other holds it all.
-            if known["first"] is not None and (first is None or first > known["last"]):
-                closed, current = stored.where("is_current = 0"), stored.where("is_current = 1")
-                return closed.unionByName(extend_history(current, staged, int(known["key"])).select(*closed.columns))
-        return keys_above(None, "customer_sk", customer_history(staged), ["valid_from", "Customer_Id", "version"])
+        history = customer_history(wh.read("stg_customers"))
+        return keys_above(None, "customer_sk", history, ["valid_from", "Customer_Id", "version"])
 
     return [
-        Step("land", {f"raw_{feed}": (lambda wh, f=feed: landed(m, f)) for feed in ("customer", "policy", "payment")}),
+        Step("land", {f"raw_{feed}": (lambda wh, f=feed: land(wh, f)) for feed in ("customer", "policy", "payment")}),
         Step("stage", {
             "stg_customers": lambda wh: stage_customer_rows(wh.read("raw_customer").drop("_pos")),
             "stg_policies": lambda wh: stage_policy_rows(wh.read("raw_policy").drop("_pos")),

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from coverhouse.operators.ordering import first_by_order
 from coverhouse.plans.model import WarehouseModel, from_folder
-from coverhouse.plans.sql_common import BASE_CTES, PAYMENT_MEASURES_CTE, with_ctes
+from coverhouse.plans.sql_common import (
+    BASE_CTES, DIM_POLICY_CTE, PAYMENT_MEASURES_CTE, STAGED_POLICIES_CTE, STAGED_TRANSACTIONS_CTE, with_ctes,
+)
 
 MEASURE_COLUMNS = ["source_file", "line_no", "txn_id", "Policy_Id", "Customer_Id", "installment_number",
                    "transaction_amount", "policy_amount", "premium_paid", "late_fee", "days_late",
@@ -93,6 +95,47 @@ def first_arrivals(staged_txn: DataFrame) -> DataFrame:
     return with_id.select(*cols).unionByName(without_id)
 
 
+#: Months that a premium covers, by the policy's term in lower case.
+TERM_MONTHS = {"monthly": 1, "quarterly": 3, "half-yearly": 6, "yearly": 12}
+
+
+def earned_premium_by_month(m: WarehouseModel) -> DataFrame:
+    """Collected premiums spread over the days they cover, by month and policy type.
+
+    A month earns its share of the days in cents, and the last month what is left,
+    so nothing is lost by rounding. Payments that are equal in policy, due date
+    and amount are spread once and counted, so no policy fills a task.
+    """
+    staged = m.staged_transactions
+    firsts = first_by_order(staged.where("txn_id is not null"), ["txn_id"], ["received_ts", "source_file", "line_no"],
+                            staged.columns)
+    paid = firsts.select(*staged.columns).unionByName(staged.where("txn_id is null")).where(
+        "Next_Premium_Dt is not null and Actual_Premium_Paid_Dt is not null and Premium_Amt is not null")
+    alike = paid.groupBy("Policy_Id", "Next_Premium_Dt", "Premium_Amt").agg(F.count("*").alias("times"))
+    term = F.lower(F.trim("Policy_Term"))
+    months = F.coalesce(*[F.when(term == t, n) for t, n in TERM_MONTHS.items()])
+    policies = m.dim_policy.select("Policy_Id", "Policy_Type", months.alias("months")).where("months is not null")
+
+    start, end, amount = F.col("Next_Premium_Dt"), F.col("end"), F.col("Premium_Amt")
+    last = F.trunc(F.date_sub(end, 1), "month")
+
+    def share(month):
+        days = F.datediff(F.least(end, F.add_months(month, 1)), F.greatest(start, month))
+        return F.when(month < last, F.round(amount * days / F.datediff(end, start), 2).cast("decimal(18,2)"))
+
+    covered = (alike.join(policies, "Policy_Id").withColumn("end", F.add_months(start, F.col("months")))
+               .withColumn("parts", F.transform(F.sequence(F.trunc(start, "month"), last, F.expr("interval 1 month")),
+                                                lambda month: F.struct(month.alias("month"), share(month).alias("share")))))
+    others = F.aggregate("parts", F.lit(0).cast("decimal(18,2)"),
+                         lambda total, part: (total + F.coalesce(part["share"], F.lit(0))).cast("decimal(18,2)"))
+    by_policy = (covered.withColumn("rest", amount - others)
+                 .select("Policy_Id", "Policy_Type", "times", "rest", F.inline("parts"))
+                 .groupBy("month", "Policy_Type", "Policy_Id")
+                 .agg(F.sum(F.coalesce("share", "rest") * F.col("times")).alias("earned")))
+    return by_policy.groupBy("month", "Policy_Type").agg(
+        F.sum("earned").cast("decimal(28,2)").alias("earned"), F.count("*").alias("policies"))
+
+
 def outstanding_premium_by_policy(m: WarehouseModel) -> DataFrame:
     """Per policy: unpaid instalments (distinct due dates), their premium and the
     oldest due date, counting each payment line once."""
@@ -312,3 +355,30 @@ SELECT Policy_Id, count(*) AS lines,
        CAST(arg_max_null(Premium_Amt_Paid_TillDate, (received_ts, source_file, line_no))
             - coalesce(sum(Premium_Amt) FILTER (WHERE Actual_Premium_Paid_Dt IS NOT NULL), 0) AS DECIMAL(29,2)) AS difference
 FROM once WHERE Policy_Id IS NOT NULL GROUP BY Policy_Id""")
+
+
+run_earned_premium_by_month = from_folder(earned_premium_by_month)
+
+# Shares are computed in whole cents, halves away from zero.
+EARNED_PREMIUM_BY_MONTH_SQL = with_ctes(STAGED_POLICIES_CTE, STAGED_TRANSACTIONS_CTE, DIM_POLICY_CTE, """
+once AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY received_ts, source_file, line_no) AS rn
+                              FROM stg_transactions WHERE txn_id IS NOT NULL) WHERE rn = 1
+  UNION ALL SELECT * FROM stg_transactions WHERE txn_id IS NULL),
+covered AS (
+  SELECT row_number() OVER () AS id, o.Policy_Id, p.Policy_Type, Next_Premium_Dt AS a, (o.Premium_Amt * 100)::BIGINT AS cents,
+         (Next_Premium_Dt + to_months(CASE lower(trim(Policy_Term, ' ')) WHEN 'monthly' THEN 1 WHEN 'quarterly' THEN 3
+                                      WHEN 'half-yearly' THEN 6 WHEN 'yearly' THEN 12 END))::DATE AS b
+  FROM once o JOIN dim_policy p ON o.Policy_Id = p.Policy_Id
+  WHERE Next_Premium_Dt IS NOT NULL AND Actual_Premium_Paid_Dt IS NOT NULL AND o.Premium_Amt IS NOT NULL),
+months AS (
+  SELECT *, unnest(generate_series(date_trunc('month', a), date_trunc('month', b - 1), INTERVAL 1 MONTH))::DATE AS month
+  FROM covered WHERE b IS NOT NULL),
+shares AS (
+  SELECT *, CASE WHEN month < date_trunc('month', b - 1) THEN
+    sign(cents) * ((2 * abs(cents) * (least(b, (month + INTERVAL 1 MONTH)::DATE) - greatest(a, month)) + (b - a)) // (2 * (b - a)))
+    END AS part FROM months),
+earned AS (
+  SELECT *, coalesce(part, cents - coalesce(sum(part) OVER (PARTITION BY id), 0)) AS amount FROM shares)""", body="""
+SELECT month, Policy_Type, (sum(amount)::DECIMAL(28,2) / 100)::DECIMAL(28,2) AS earned, count(DISTINCT Policy_Id) AS policies
+FROM earned GROUP BY month, Policy_Type""")

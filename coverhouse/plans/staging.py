@@ -8,17 +8,19 @@ date column and per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverhouse.functions.dates import date_text_class, parse_date_text
+from coverhouse.functions.fill import add_missing_columns
 from coverhouse.functions.hashing import row_fingerprint
 from coverhouse.functions.text import region_code, title_case_canonical
 from coverhouse.plans.model import WarehouseModel, from_folder
 from coverhouse.plans.sql_common import (
     STAGED_CUSTOMERS_CTE, STAGED_POLICIES_CTE, STAGED_TRANSACTIONS_CTE, parse_date_sql, with_ctes,
 )
-from coverhouse.schemas import CUSTOMER_TRACKED
+from coverhouse.schemas import CUSTOMER_FEED_DDL, CUSTOMER_TRACKED, PAYMENT_FEED_DDL, POLICY_FEED_DDL
+from coverhouse.sources.csv_feeds import read_csv_feed
 from coverhouse.sources.feeds import file_position
 from coverhouse.sources.storage import Warehouse
 
@@ -54,6 +56,34 @@ def write_raw_feeds(m: WarehouseModel, warehouse: Warehouse) -> dict[str, str]:
     return {f"raw_{feed}": warehouse.publish(f"raw_{feed}", landed(m, feed)) for feed in FEED_NAMES}
 
 
+#: Layout of each feed, and the folder of its CSV files.
+CSV_FEEDS = {"customer": CUSTOMER_FEED_DDL, "policy": POLICY_FEED_DDL, "payment": PAYMENT_FEED_DDL}
+
+
+def ingest_csv_feeds(spark: SparkSession, folder: str, warehouse: Warehouse) -> dict[str, str]:
+    """Load the CSV files below ``folder/customer``, ``policy`` and ``payment`` into
+    the raw tables, with their file order. A rerun replaces the tables."""
+    return {f"raw_{feed}": warehouse.publish(f"raw_{feed}", read_csv_feed(spark, f"{folder}/{feed}", layout).withColumn(
+        "_pos", file_position(_arrival(feed)))) for feed, layout in CSV_FEEDS.items()}
+
+
+#: Columns to look at rows of all raw tables side by side.
+RAW_ROW_COLUMNS = {
+    "Customer_Id": "bigint", "Policy_Id": "string", "Customer_Name": "string", "Gender": "string", "DOB": "string",
+    "Postal_Code": "string", "Policy_Name": "string", "Policy_Type_Desc": "string", "txn_id": "string",
+    "Actual_Premium_Paid_Dt": "string", "Premium_Amt": "decimal(15,2)"}
+
+
+def raw_feed_rows(warehouse: Warehouse) -> DataFrame:
+    """The rows of all raw tables side by side; a column that a feed lacks is null."""
+    out = None
+    for feed in CSV_FEEDS:
+        rows = add_missing_columns(warehouse.read(f"raw_{feed}"), RAW_ROW_COLUMNS).select(
+            F.lit(feed).alias("feed"), "source_file", "line_no", F.col(_arrival(feed)).alias("arrived"), *RAW_ROW_COLUMNS)
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def stage_customers(m: WarehouseModel) -> DataFrame:
     return m.staged_customers
 

@@ -30,6 +30,8 @@ from coverhouse.sources.feeds import file_position
 from coverhouse.sources.storage import Warehouse
 
 DEFAULT_COUNTRY = "United States"
+#: Files that the payments of one year are dealt to.
+YEAR_FILES = 16
 
 
 # ---------------------------------------------------------------- calendar
@@ -276,7 +278,8 @@ def load_star(m: WarehouseModel, warehouse: Warehouse) -> dict[str, int]:
     """Publish the whole star schema and return the row count of each table.
 
     The calendar, lookups and histories come first, then the fact, partitioned
-    by year, and the payments that do not resolve. Loading again keeps the
+    by year, and the rows kept out: customers and policies without a key, and
+    payments that do not resolve. Loading again keeps the
     surrogate keys of known rows. A fact with a key that no published dimension
     holds is not published.
     """
@@ -287,26 +290,77 @@ def load_star(m: WarehouseModel, warehouse: Warehouse) -> dict[str, int]:
                   "region_sk": sm.regions, "policy_type_sk": sm.types}
     check_star_keys(fact, dimensions)
     check_star_keys(sm.customers, {"address_sk": sm.addresses})
-    by_year = fact.withColumn("year", (F.col("date_key") / 10000).cast("int"))
+    by_year = fact.withColumn("year", (F.col("date_key") / 10000).cast("int")).repartition(
+        "year", F.col("fact_txn_sk") % YEAR_FILES)
     return sm.counts | {
+        "star_customer_rejects": warehouse.publish_counted(
+            "star_customer_rejects", m.staged_customers.where("Customer_Id is null"), {}),
+        "star_policy_rejects": warehouse.publish_counted(
+            "star_policy_rejects", m.staged_policies.where("Policy_Id is null"), {}),
         "star_fact_rejects": warehouse.publish_counted("star_fact_rejects", rejects, {}),
-        "star_fact_policy_txn": warehouse.publish_counted("star_fact_policy_txn", by_year, {}, ["year"]),
+        "star_fact": warehouse.publish_counted("star_fact", by_year, {}, ["year"]),
     }
 
 
+#: The keys in each stored table and the tables that must hold them.
+STAR_REFERENCES = {
+    "dim_address_scd": {"region_sk": "star_region"},
+    "dim_customer_scd": {"address_sk": "dim_address_scd"},
+    "dim_policy_scd": {"policy_type_sk": "star_policy_type", "customer_sk": "dim_customer_scd"},
+    "star_fact": {"policy_sk": "dim_policy_scd", "customer_sk": "dim_customer_scd", "date_key": "dim_date",
+                  "region_sk": "star_region", "policy_type_sk": "star_policy_type"},
+}
+STAR_TABLES = ["dim_date", "star_region", "star_policy_type", *STAR_REFERENCES]
+
+
+def missing_keys(rows: dict[str, DataFrame], parents: dict[str, DataFrame],
+                 references: dict[str, dict[str, str]]) -> DataFrame:
+    """Rows by table and key column whose non-null key is missing from its parent.
+
+    Each table is read once: all of its keys are counted together, and only the
+    distinct ones are looked up, for all tables in one join.
+    """
+    used, known = None, None
+    for table, keys in references.items():
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("parent"), F.col(c).cast("long").alias("key"))
+                          for c, p in keys.items()])
+        part = (rows[table].select(F.lit(table).alias("table_name"), F.inline(pairs)).where("key is not null")
+                .groupBy("table_name", "column_name", "parent", "key").agg(F.count("*").alias("rows")))
+        used = part if used is None else used.unionByName(part)
+    for parent, key in {(p, c) for keys in references.values() for c, p in keys.items()}:
+        part = parents[parent].select(F.lit(parent).alias("parent"), F.col(key).cast("long").alias("key"))
+        known = part if known is None else known.unionByName(part)
+    return used.join(known, ["parent", "key"], "left_anti").groupBy("table_name", "column_name").agg(
+        F.sum("rows").alias("rows"))
+
+
 def check_star_keys(rows: DataFrame, dimensions: dict[str, DataFrame]) -> None:
     """Raise an error if a non-null key of ``rows`` is missing from its dimension."""
-    missing = {key: rows.select(key).where(F.col(key).isNotNull()).distinct().join(
-        dimension.select(key), key, "left_anti").count() for key, dimension in dimensions.items()}
-    if any(missing.values()):
-        raise ValueError(f"star keys do not resolve: {missing}")
+    missing = missing_keys({"rows": rows}, dimensions, {"rows": {key: key for key in dimensions}}).collect()
+    if missing:
+        raise ValueError(f"star keys do not resolve: { {r.column_name: r.rows for r in missing} }")
+
+
+def publish_star_schema(m: WarehouseModel) -> DataFrame:
+    """Store the whole star schema and report each table as it is read back: its
+    rows, the rows kept out of it and its keys without a parent."""
+    warehouse = Warehouse(m.spark, scratch_dir(m.spark, "star"))
+    counts = load_star(m, warehouse)
+    stored = {t: warehouse.read(t) for t in STAR_TABLES}
+    rejects = {"dim_address_scd": "star_customer_rejects", "dim_customer_scd": "star_customer_rejects",
+               "dim_policy_scd": "star_policy_rejects", "star_fact": "star_fact_rejects"}
+    broken: dict[str, int] = {}
+    for r in missing_keys(stored, stored, STAR_REFERENCES).collect():
+        broken[r.table_name] = broken.get(r.table_name, 0) + r.rows
+    rows = [(t, df.count(), counts[rejects[t]] if t in rejects else 0, broken.get(t, 0)) for t, df in stored.items()]
+    return m.spark.createDataFrame(rows, "table_name string, row_count bigint, rejected_rows bigint, broken_keys bigint")
 
 
 def star_fact(m: WarehouseModel) -> DataFrame:
     """The fact of a star schema published below the checkpoint root."""
     warehouse = Warehouse(m.spark, scratch_dir(m.spark, "star"))
     load_star(m, warehouse)
-    return warehouse.read("star_fact_policy_txn").select(*STAR_FACT_COLUMNS)
+    return warehouse.read("star_fact").select(*STAR_FACT_COLUMNS)
 
 
 def star_report(m: WarehouseModel) -> DataFrame:
@@ -423,6 +477,7 @@ run_scd2_address = from_folder(scd2_address)
 run_scd2_customer_star = from_folder(scd2_customer_star)
 run_scd2_policy = from_folder(scd2_policy)
 run_point_in_time_customer = from_folder(point_in_time_customer)
+run_publish_star_schema = from_folder(publish_star_schema)
 run_star_fact = from_folder(star_fact)
 run_star_report = from_folder(star_report)
 run_premium_changes = from_folder(premium_changes)

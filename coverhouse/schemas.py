@@ -88,7 +88,7 @@ STAR_TABLE_DDL = {
                       "policy_type_sk bigint, term string, start_date date, completion_date date, status string, "
                       "customer_id bigint, customer_sk bigint, premium_amount decimal(18,2), "
                       "effective_from date, effective_to date, is_current int",
-    "star_fact_policy_txn": "fact_txn_sk bigint, txn_id string, policy_sk bigint, customer_sk bigint, "
+    "star_fact": "fact_txn_sk bigint, txn_id string, policy_sk bigint, customer_sk bigint, "
                             "date_key int, region_sk bigint, policy_type_sk bigint, installment_number int, "
                             "transaction_amount decimal(18,2), policy_amount decimal(18,2), "
                             "premium_paid decimal(18,2), late_fee decimal(18,2), days_late int, "

@@ -110,36 +110,14 @@ class Warehouse:
         return rows
 
     def _write_meta(self, name: str, version: int, meta: dict) -> None:
-        def encode(v):
-            return {"__ts__": v.isoformat()} if isinstance(v, datetime.datetime) else v
-        text = json.dumps({k: encode(v) for k, v in meta.items()})
-        final = self._path(f"{self.root}/{name}/_meta/v{version:06d}.json")
-        tmp = self._path(f"{self.root}/{name}/_meta/.v{version:06d}-{uuid.uuid4().hex}.tmp")
-        fs = self._fs()
-        out = fs.create(tmp, False)
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
-        if not fs.rename(tmp, final):
-            raise OSError(f"could not publish bookkeeping for {name} v{version}")
+        write_notes(self.spark, f"{self.root}/{name}/_meta/v{version:06d}.json", meta)
 
     def meta(self, name: str) -> dict | None:
         """Bookkeeping of the current snapshot, or None if it has none."""
         versions = self._versions(name)
         if not versions:
             return None
-        path = self._path(f"{self.root}/{name}/_meta/v{versions[-1]:06d}.json")
-        fs = self._fs()
-        if not fs.exists(path):
-            return None
-        stream = fs.open(path)
-        try:
-            raw = bytes(stream.readAllBytes()).decode("utf-8")
-        finally:
-            stream.close()
-
-        def decode(v):
-            return datetime.datetime.fromisoformat(v["__ts__"]) if isinstance(v, dict) and "__ts__" in v else v
-        return {k: decode(v) for k, v in json.loads(raw).items()}
+        return read_notes(self.spark, f"{self.root}/{name}/_meta/v{versions[-1]:06d}.json")
 
     def tables(self) -> list[str]:
         statuses = self._fs().globStatus(self._path(f"{self.root}/*/v*/_SUCCESS"))
@@ -158,13 +136,56 @@ class Warehouse:
         return names
 
 
+def write_notes(spark: SparkSession, path: str, notes: dict) -> None:
+    """Write a small JSON file under a temporary name and rename it into place."""
+    def encode(v):
+        if isinstance(v, dict):
+            return {k: encode(x) for k, x in v.items()}
+        return {"__ts__": v.isoformat()} if isinstance(v, datetime.datetime) else v
+
+    folder, _, name = path.rpartition("/")
+    new_path = spark._jvm.org.apache.hadoop.fs.Path
+    final, tmp = new_path(path), new_path(f"{folder}/.{name}-{uuid.uuid4().hex}.tmp")
+    fs = final.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(final):
+        raise FileExistsError(path)
+    out = fs.create(tmp, False)
+    out.write(bytearray(json.dumps(encode(notes)).encode("utf-8")))
+    out.close()
+    if not fs.rename(tmp, final):
+        raise OSError(f"could not publish {path}")
+
+
+def read_notes(spark: SparkSession, path: str) -> dict | None:
+    """The notes of ``write_notes``, or None if there are none."""
+    def decode(v: dict):
+        return datetime.datetime.fromisoformat(v["__ts__"]) if "__ts__" in v else v
+
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return json.loads(bytes(stream.readAllBytes()).decode("utf-8"), object_hook=decode)
+    finally:
+        stream.close()
+
+
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a pattern, sorted."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(p)
+    return sorted(s.getPath().toString() for s in found or [])
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def write_batch_once(df: DataFrame, base: str, batch_id: int) -> bool:
+def write_batch_once(df: DataFrame, base: str, batch_id: int | str, partition_by: tuple[str, ...] = ()) -> bool:
     """Write one micro-batch's output exactly once, never deleting anything.
 
     Output goes to ``<base>/batch=<id>/attempt=<uuid>``. If an attempt of this
@@ -173,14 +194,12 @@ def write_batch_once(df: DataFrame, base: str, batch_id: int) -> bool:
     before committing left only Spark's ``_temporary`` folder, which readers
     ignore. Returns whether this call wrote the batch.
     """
-    import uuid
-
     spark = df.sparkSession
     p = spark._jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/batch={batch_id}/attempt=*/_SUCCESS")
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.globStatus(p):
         return False
-    df.write.mode("errorifexists").parquet(f"{base.rstrip('/')}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{base.rstrip('/')}/batch={batch_id}/attempt={uuid.uuid4().hex}")
     return True
 
 

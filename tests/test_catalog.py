@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from coverhouse.plans import catalog as C
 from coverhouse.plans.model import WarehouseModel
 from coverhouse.plans.staging import write_raw_feeds
@@ -58,3 +59,13 @@ def test_export_keeps_tricky_text(spark, scratch):
     C.export_table(df, f"{scratch}/t")
     back = C.read_csv_typed(spark, f"{scratch}/t", df.schema)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_exported_reports_hold_every_row(spark, odd_dir):
+    m = WarehouseModel(spark, odd_dir)
+    got = {r.report: (r.row_count, r.amount_total) for r in C.export_named_reports(m).collect()}
+    assert list(got) == list("bcdefg")
+    for letter, (name, amount) in C.REPORT_LETTERS.items():
+        report = C.NAMED_REPORTS[name](m)
+        total = report.agg(F.sum(amount)).first()[0] if amount else None
+        assert got[letter] == (report.count(), total), name

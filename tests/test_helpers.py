@@ -49,7 +49,7 @@ def test_create_tables_is_idempotent(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/wh")
     assert sorted(create_tables(wh, STAR_TABLE_DDL)) == sorted(STAR_TABLE_DDL)
     assert create_tables(wh, STAR_TABLE_DDL) == []
-    assert wh.read("star_fact_policy_txn").schema["late_fee"].dataType.simpleString() == "decimal(18,2)"
+    assert wh.read("star_fact").schema["late_fee"].dataType.simpleString() == "decimal(18,2)"
 
 
 def test_fact_with_ids(spark, sf_small):

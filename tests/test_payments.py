@@ -61,3 +61,10 @@ def test_top_customers_keeps_every_tie(spark, tmp_path):
     spark.createDataFrame(rows, PAYMENT_FEED_DDL).write.parquet(f"{tmp_path}/premium_txn.parquet")
     got = sorted(tuple(r) for r in P.top_customers_by_premium(WarehouseModel(spark, str(tmp_path)), k=2).collect())
     assert got == [(1, D("100.00"), 1), (2, D("50.00"), 2), (3, D("50.00"), 2), (4, D("50.00"), 2)]
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_earned_premium_matches_sql_and_loses_nothing(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    earned = P.earned_premium_by_month(WarehouseModel(spark, path))
+    assert_same_rows(earned, duck(path), P.EARNED_PREMIUM_BY_MONTH_SQL)

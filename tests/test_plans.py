@@ -56,8 +56,9 @@ def _global_windows(plan: str) -> int:
 
 
 # Global windows allowed because their input is bounded: the rank table of
-# the top-k report has at most k rows.
-BOUNDED_GLOBAL_WINDOWS = {"top_customers_by_premium": 1}
+# the top-k report has at most k rows, and the keys of the policy types are
+# numbered by a table with one row per partition.
+BOUNDED_GLOBAL_WINDOWS = {"top_customers_by_premium": 1, "active_policies_by_month": 2}
 
 
 @pytest.mark.parametrize("build", BUILDS, ids=[b.__name__ for b in BUILDS])

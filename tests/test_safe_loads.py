@@ -33,6 +33,10 @@ def test_second_load_of_a_grown_folder_counts_the_new_rows(spark, sf_small, scra
     second = dict(map(tuple, load_warehouse(spark, f"{scratch}/feeds", f"{scratch}/wh").collect()))
     want = WarehouseModel(spark, sf_small).dim_customer.count()
     assert first["dim_customer"] < second["dim_customer"] == want
+    # A folder that repeats the last batches takes nothing away.
+    _copy(spark, sf_small, f"{scratch}/last", feed.where("batch_ts >= timestamp'2014-12-15 00:00:00'"))
+    third = dict(map(tuple, load_warehouse(spark, f"{scratch}/last", f"{scratch}/wh").collect()))
+    assert third == second
     # A folder that holds only the later batches goes on from the stored history.
     _copy(spark, sf_small, f"{scratch}/later", later)
     _copy(spark, sf_small, f"{scratch}/early", half)

@@ -98,14 +98,14 @@ def test_published_star_joins_up_and_keeps_its_keys(spark, odd_dir, scratch):
     m = WarehouseModel(spark, odd_dir)
     wh = Warehouse(spark, f"{scratch}/wh")
     counts = ST.load_star(m, wh)
-    assert counts["star_fact_policy_txn"] + counts["star_fact_rejects"] == m.feeds.payments.count()
-    assert any(d.startswith("year=") for d in os.listdir(wh.current_path("star_fact_policy_txn").replace("file:", "")))
+    assert counts["star_fact"] + counts["star_fact_rejects"] == m.feeds.payments.count()
+    assert any(d.startswith("year=") for d in os.listdir(wh.current_path("star_fact").replace("file:", "")))
     keys = {"star_region": "region_sk", "star_policy_type": "policy_type_sk", "dim_address_scd": "address_sk",
             "dim_customer_scd": "customer_sk", "dim_policy_scd": "policy_sk"}
     before = {name: Counter(rows_of_spark(wh.read(name))) for name in keys}
     assert ST.load_star(m, wh) == counts
     assert {name: Counter(rows_of_spark(wh.read(name))) for name in keys} == before
-    fact = wh.read("star_fact_policy_txn")
+    fact = wh.read("star_fact")
     for name, key in [*list(keys.items())[:2], *list(keys.items())[3:], ("dim_date", "date_key")]:
         assert fact.where(F.col(key).isNotNull()).join(wh.read(name), key, "left_anti").isEmpty()
 
@@ -143,3 +143,15 @@ def test_policy_history_reports_match_sql(spark, request, folder):
     assert_same_rows(ST.policy_status_history(m), con, ST.POLICY_STATUS_HISTORY_SQL)
     assert_same_rows(ST.active_policies_by_month(m), con, ST.ACTIVE_POLICIES_BY_MONTH_SQL)
     assert_same_rows(ST.lapse_rate_by_type(m), con, ST.LAPSE_RATE_BY_TYPE_SQL, float_cols=(4,))
+
+
+def test_published_star_is_whole(spark, odd_dir):
+    m = WarehouseModel(spark, odd_dir)
+    got = {r.table_name: tuple(r)[1:] for r in ST.publish_star_schema(m).collect()}
+    assert list(got) == ["dim_date", "star_region", "star_policy_type", "dim_address_scd", "dim_customer_scd",
+                         "dim_policy_scd", "star_fact"]
+    assert all(broken == 0 for _, _, broken in got.values())
+    no_key = m.staged_customers.where("Customer_Id is null").count()
+    assert got["dim_address_scd"][1] == got["dim_customer_scd"][1] == no_key > 0
+    assert sum(got["star_fact"][:2]) == m.feeds.payments.count()
+    assert got["dim_date"][0] == ST.dim_date(m).count()
