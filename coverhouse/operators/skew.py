@@ -2,49 +2,56 @@
 
 A fleet customer may own a third of all payments. Hash-partitioning the
 payments by customer would send all of that customer's rows to one task.
-``salted_lookup`` finds the hot keys with one map-side-combined count,
-spreads each hot key's fact rows over ``buckets`` salt values, and
-replicates only the hot keys' lookup rows once per salt value. Cold keys
-join as usual. The hot-key list is bounded by ``1 / min_share`` entries, so
-collecting it to the driver is safe.
+A key is hot if it has more than half the rows of an even task. Its rows are
+split into parts of that size, and its lookup rows are copied once to each
+part. There are at most twice as many such keys as tasks, so their list is
+small enough to collect and to broadcast at any data size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float, total: int | None = None) -> list:
-    """Non-null key values carrying at least ``min_share`` of the rows."""
-    total = df.count() if total is None else total
-    if total == 0:
-        return []
-    counts = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") >= F.lit(min_share * total)))
-    return [r[0] for r in counts.select(key).collect()]
+def part_rows(df: DataFrame, total: int) -> float:
+    """Rows that a part of a hot key may have: half of what an even task reads."""
+    return max(1.0, total / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) / 2)
+
+
+def hot_keys(df: DataFrame, key: str) -> dict:
+    """The hot values of a key, null included, and the parts to split each into."""
+    size = part_rows(df, df.count())
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > size)
+    return {r[0]: math.ceil(r[1] / size) for r in counts.collect()}
 
 
 def salted_lookup(facts: DataFrame, lookup: DataFrame, key: str, salt_from: Sequence[str] | None = None,
-                  how: str = "left", min_share: float = 0.01, buckets: int = 32,
-                  hot: list | None = None) -> DataFrame:
+                  how: str = "left", hot: dict | None = None) -> DataFrame:
     """Join ``lookup`` (any number of rows per key) to ``facts`` on ``key``.
 
-    A hot row's salt only decides which task joins it: its key's lookup rows
-    are present under every salt. The salt is a hash of the columns
-    ``salt_from``, by default the row's position in its source file or else
-    all its columns, so a task that is run again gives every row the same
-    salt. Rows with a null key, which match nothing, are spread likewise.
+    ``hot`` is the result of ``hot_keys``, which is called without it; with no hot
+    key this is a plain join. A row's part only decides which task joins it: its
+    key's lookup rows are in every part. The part is a hash of the columns
+    ``salt_from``, by default the row's position in its source file or else all its
+    columns, so a task that is run again deals its rows the same way.
     """
-    hot = hot_keys(facts.select(key), key, min_share) if hot is None else hot
+    hot = hot_keys(facts.select(key), key) if hot is None else hot
+    if not hot:
+        return facts.join(lookup, key, how)
     position = [c for c in ("source_file", "line_no") if c in facts.columns]
     salt_from = salt_from or (position if len(position) == 2 else facts.columns)
-    is_hot = F.col(key).isin(hot)
-    source = F.xxhash64(*[F.col(c) for c in salt_from])
-    salt = F.when(is_hot | F.col(key).isNull(), F.pmod(source, F.lit(buckets))).otherwise(F.lit(0))
-    f = facts.withColumn("_salt", salt.cast("int"))
-    spread = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    lk = lookup.withColumn("_salt", F.explode(spread))
+    listed = F.broadcast(facts.sparkSession.createDataFrame(list(hot.items()), StructType(
+        [StructField("_hot", facts.schema[key].dataType), StructField("_parts", IntegerType())])))
+
+    def with_parts(rows: DataFrame, met: Column, salt: Column) -> DataFrame:
+        return rows.join(listed, met, "left").withColumn("_salt", salt).drop("_hot", "_parts")
+
+    parts = F.coalesce("_parts", F.lit(1))
+    f = with_parts(facts, F.col(key).eqNullSafe(F.col("_hot")), F.pmod(F.xxhash64(*salt_from), parts).cast("int"))
+    lk = with_parts(lookup, F.col(key) == F.col("_hot"), F.explode(F.sequence(F.lit(0), parts - 1)))
     return f.join(lk, [key, "_salt"], how).drop("_salt")

@@ -9,6 +9,7 @@ and each query only pays for the layers it touches.
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from coverhouse.functions.dates import parse_date_text
 from coverhouse.operators.keys import dense_ids
 from coverhouse.operators.ordering import first_by_order
 from coverhouse.operators.scd2 import current_rows, scd2_history
-from coverhouse.operators.skew import salted_lookup
+from coverhouse.operators.skew import part_rows, salted_lookup
 from coverhouse.schemas import (
     ADDRESS_COLUMNS, CUSTOMER_STAGED, CUSTOMER_TRACKED, FACT_COLUMNS, POLICY_BUSINESS,
     POLICY_STAGED, TXN_COLUMNS, TXN_DATE_COLUMNS,
@@ -97,7 +98,7 @@ def numbered_regions(addresses: DataFrame) -> DataFrame:
 
 
 def transaction_fact(staged_txn: DataFrame, dim_policy: DataFrame, dim_customer: DataFrame,
-                     hot: dict[str, list] | None = None, dim_address: DataFrame | None = None,
+                     hot: dict[str, dict] | None = None, dim_address: DataFrame | None = None,
                      dim_region: DataFrame | None = None) -> DataFrame:
     """Each staged payment with its policy term and its customer's current region.
 
@@ -132,23 +133,20 @@ def transaction_fact(staged_txn: DataFrame, dim_policy: DataFrame, dim_customer:
     return fact.select(*FACT_COLUMNS, *extra)
 
 
-def hot_payment_keys(staged_txn: DataFrame, min_share: float = 0.01) -> dict[str, list]:
-    """Customers and policies that each carry at least ``min_share`` of the payments.
+def hot_payment_keys(staged_txn: DataFrame) -> dict[str, dict]:
+    """Customers and policies with too many payments for one task, and the parts
+    to split each into (see ``operators.skew``).
 
     Both key columns are counted in one grouping-sets aggregation (one
-    map-side-combined shuffle); at most ``1 / min_share`` keys of each kind
-    qualify, so the result is small.
+    map-side-combined shuffle).
     """
-    total = staged_txn.count()
-    if total == 0:
-        return {"Customer_Id": [], "Policy_Id": []}
+    size = part_rows(staged_txn, staged_txn.count())
     keys = staged_txn.select(F.col("Customer_Id").alias("c"), F.col("Policy_Id").alias("p"))
     counted = (keys.groupingSets([["c"], ["p"]], "c", "p")
                .agg(F.grouping_id().alias("g"), F.count(F.lit(1)).alias("n")))
-    present = ((F.col("g") == 1) & F.col("c").isNotNull()) | ((F.col("g") == 2) & F.col("p").isNotNull())
-    hot = counted.where((F.col("n") >= F.lit(min_share * total)) & present).collect()
-    return {"Customer_Id": [int(r.c) for r in hot if r.g == 1],
-            "Policy_Id": [r.p for r in hot if r.g == 2]}
+    hot = counted.where(F.col("n") > size).collect()
+    return {"Customer_Id": {r.c: math.ceil(r.n / size) for r in hot if r.g == 1},
+            "Policy_Id": {r.p: math.ceil(r.n / size) for r in hot if r.g == 2}}
 
 
 class WarehouseModel:
@@ -191,7 +189,7 @@ class WarehouseModel:
         return numbered_regions(self.dim_address)
 
     @functools.cached_property
-    def hot_keys(self) -> dict[str, list]:
+    def hot_keys(self) -> dict[str, dict]:
         return hot_payment_keys(self.staged_transactions)
 
     @functools.cached_property

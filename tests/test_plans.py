@@ -95,6 +95,24 @@ def test_salted_lookup_equals_plain_join(spark):
     facts = spark.createDataFrame([(1, i) for i in range(200)] + [(2, 0), (3, 0), (None, 0)] + [(1, 5)] * 50,
                                   "k int, v int")
     lookup = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "k int, name string")
-    got = Counter(tuple(r) for r in salted_lookup(facts, lookup, "k", buckets=7).collect())
+    got = Counter(tuple(r) for r in salted_lookup(facts, lookup, "k", hot={1: 7, None: 2}).collect())
     want = Counter(tuple(r) for r in facts.join(lookup, "k", "left").collect())
     assert got == want
+
+
+def test_hot_keys_follow_the_rows_of_a_task(spark):
+    from coverhouse.operators.skew import hot_keys, salted_lookup
+    # made-up rows: key 0 has a third of them, key 1 one part in a hundred, null one in ten
+    rows = spark.range(30_000).selectExpr(
+        "case when id % 3 = 0 then 0 when id % 10 = 1 then null when id % 100 = 2 then 1 else id end as k", "id as v")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_keys(rows, "k")
+    assert hot[0] == -(-2 * tasks // 3) and None in hot and 1 not in hot
+    spark.conf.set("spark.sql.shuffle.partitions", 100 * tasks)  # smaller tasks make more keys hot
+    try:
+        assert 1 in hot_keys(rows, "k")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    even = rows.where("k > 1")
+    assert hot_keys(even, "k") == {}
+    assert "_salt" not in salted_lookup(even, even.select("k"), "k")._jdf.queryExecution().toString()
