@@ -5,68 +5,51 @@ A version is valid on day ``d`` when ``start <= d`` and (``end`` is null or
 Optionally the earliest valid version of a key also covers every day before
 it, so early facts still resolve.
 
-The join keeps an equality on the business key and adds an equality on a
-month bucket: each version is expanded to the months it covers (dimensions
-are small next to facts) and each fact carries the month of its date. A hot
-key with many versions therefore pairs each fact with the few versions of
-its month rather than with its whole history, and the exact interval test
-runs as a residual on those few candidates.
+Facts and versions of a key are laid on one time line and sorted by date, and
+each fact takes the last version before it. That needs one shuffle and no join,
+however many versions a key has or however long they last. The facts of a hot
+key are split into parts (see ``operators.skew``), each with all of its versions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
-
-def _month_index(d):
-    return (F.year(d) * 12 + F.month(d) - 1).cast("int")
+from coverhouse.operators.skew import hot_keys
 
 
 def as_of_join(facts: DataFrame, versions: DataFrame, fact_key: str, dim_key: str,
                at: str, start: str, end: str, select: list[str],
-               extend_first: bool = True, prefix: str = "_v_") -> DataFrame:
-    """Left join each fact to the version of its key valid on date ``at``.
+               extend_first: bool = True, prefix: str = "_v_", hot: dict | None = None) -> DataFrame:
+    """Add to each fact the version of its key valid on date ``at``.
 
     ``select`` names version columns to bring along; they are returned with
     ``prefix`` so they cannot clash with fact columns. Facts with a null key
-    or date get nulls.
-
-    The month buckets span the versions' own start months: open versions
-    are expanded up to the latest start month, and fact months outside that
-    span are clamped onto its ends, where the exact interval test still
-    decides. Only the (small, usually materialized) dimension is scanned for
-    the span.
+    or date get nulls. The versions of a key must not overlap. ``hot`` is the
+    result of ``hot_keys`` for the facts, if it is known already.
     """
-    v = versions.where(F.col(end).isNull() | (F.col(end) > F.col(start)))
-    span = v.agg(F.min(_month_index(F.col(start))).alias("lo"),
-                 F.max(_month_index(F.col(start))).alias("hi")).first()
-    if span["lo"] is None:
-        out = facts
-        for c in select:
-            out = out.withColumn(prefix + c, F.lit(None).cast(versions.schema[c].dataType))
-        return out
-    lo_m, hi_m = int(span["lo"]), int(span["hi"])
-
-    if extend_first:
-        first_start = F.min(start).over(Window.partitionBy(dim_key))
-        v = v.withColumn("_eff_start", F.when(F.col(start) == first_start, F.lit(None).cast("date"))
-                         .otherwise(F.col(start)))
-    else:
-        v = v.withColumn("_eff_start", F.col(start))
-    from_m = F.coalesce(_month_index(F.col("_eff_start")), F.lit(lo_m))
-    to_m = F.least(F.coalesce(_month_index(F.date_sub(F.col(end), 1)), F.lit(hi_m)), F.lit(hi_m))
-    v = (v.where(from_m <= to_m)
-         .select(F.col(dim_key).alias(prefix + "key"),
-                 F.col("_eff_start").alias(prefix + "start"),
-                 F.col(end).alias(prefix + "end"),
-                 F.explode(F.sequence(from_m, to_m)).alias(prefix + "month"),
-                 *[F.col(c).alias(prefix + c) for c in select]))
-    bucket = F.least(F.greatest(_month_index(F.col(at)), F.lit(lo_m)), F.lit(hi_m))
-    f = facts.withColumn(prefix + "fmonth", bucket)
-    cond = ((f[fact_key] == v[prefix + "key"])
-            & (f[prefix + "fmonth"] == v[prefix + "month"])
-            & (v[prefix + "start"].isNull() | (v[prefix + "start"] <= f[at]))
-            & (v[prefix + "end"].isNull() | (f[at] < v[prefix + "end"])))
-    joined = f.join(v, cond, "left")
-    return joined.drop(prefix + "key", prefix + "start", prefix + "end", prefix + "month", prefix + "fmonth")
+    hot = hot_keys(facts.select(fact_key), fact_key) if hot is None else hot
+    listed = F.broadcast(facts.sparkSession.createDataFrame(
+        list(hot.items()), facts.select(F.col(fact_key).alias("_hot")).schema.add("_parts", IntegerType())))
+    parts = F.coalesce("_parts", F.lit(1))
+    line = facts.join(listed, F.col(fact_key).eqNullSafe(F.col("_hot")), "left").select(
+        *facts.columns, F.col(fact_key).alias("_key"), F.pmod(F.xxhash64(*facts.columns), parts).cast("int").alias("_part"),
+        F.col(at).alias("_at"), F.lit(1).alias("_fact"))
+
+    v = versions.where(F.col(dim_key).isNotNull() & (F.col(end).isNull() | (F.col(end) > F.col(start))))
+    since = F.col(start)
+    if extend_first:  # the earliest version has no start, which sorts first
+        since = F.when(since > F.min(start).over(Window.partitionBy(dim_key)), since)
+    v = v.select(F.col(dim_key).alias("_key"), since.alias("_at"), F.lit(0).alias("_fact"),
+                 F.struct(F.col(end).alias("_end"), *[F.col(c).alias(c) for c in select]).alias("_version"))
+    v = v.join(listed, F.col("_key") == F.col("_hot"), "left").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_hot", "_parts")
+
+    so_far = Window.partitionBy("_key", "_part").orderBy("_at", "_fact").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    found = line.unionByName(v, allowMissingColumns=True).withColumn(
+        "_version", F.last("_version", ignorenulls=True).over(so_far)).where("_fact = 1")
+    valid = F.col("_at").isNotNull() & (F.col("_version._end").isNull() | (F.col("_at") < F.col("_version._end")))
+    return found.select(*facts.columns, *[F.when(valid, F.col(f"_version.{c}")).alias(prefix + c) for c in select])

@@ -4,7 +4,7 @@ Lookups (region, policy type) get a cleaned unique code and a surrogate key
 that never moves: a reload numbers only new codes, above the current maximum.
 Address, customer and policy histories reuse the type 2 kernel with dates as
 validity bounds. The fact resolves every payment to the policy and customer
-versions valid on its transaction date with a bucketed point-in-time join.
+versions valid on its transaction date with a point-in-time join.
 """
 
 from __future__ import annotations
@@ -206,7 +206,7 @@ def point_in_time_customer(m: WarehouseModel) -> DataFrame:
     versions = (m.dim_customer.withColumn("_from", F.to_date("valid_from"))
                 .withColumn("_to", F.to_date("valid_to")))
     j = as_of_join(t, versions, "Customer_Id", "Customer_Id", "txn_date", "_from", "_to",
-                   ["version", "Region"], extend_first=True)
+                   ["version", "Region"], extend_first=True, hot=m.hot_keys["Customer_Id"])
     return j.select("source_file", "line_no", "Customer_Id", "txn_date",
                     F.col("_v_version").alias("version"), F.col("_v_Region").alias("Region"))
 
@@ -257,9 +257,11 @@ class StarModel:
         # The region comes with the customer version, which is far smaller than the payments.
         customers = self.customers.join(self.addresses.select("address_sk", "region_sk"), "address_sk", "left")
         j = as_of_join(pm, self.policies, "Policy_Id", "policy_id", "txn_date", "effective_from",
-                       "effective_to", ["policy_sk", "policy_type_sk"], extend_first=True, prefix="_p_")
+                       "effective_to", ["policy_sk", "policy_type_sk"], extend_first=True, prefix="_p_",
+                       hot=self.m.hot_keys["Policy_Id"])
         j = as_of_join(j, customers, "Customer_Id", "customer_id", "txn_date", "effective_from",
-                       "effective_to", ["customer_sk", "region_sk"], extend_first=True, prefix="_c_")
+                       "effective_to", ["customer_sk", "region_sk"], extend_first=True, prefix="_c_",
+                       hot=self.m.hot_keys["Customer_Id"])
         return j.select(
             *[c for c in pm.columns],
             F.col("_p_policy_sk").alias("policy_sk"), F.col("_c_customer_sk").alias("customer_sk"),
