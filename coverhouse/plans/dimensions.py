@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from coverhouse.operators.keys import dense_ids
 from coverhouse.operators.scd2 import validity_condition
 from coverhouse.operators.skew import salted_lookup
-from coverhouse.plans.model import WarehouseModel, customer_history, from_folder
+from coverhouse.plans.model import WarehouseModel, customer_history, from_folder, stored
 from coverhouse.plans.sql_common import BASE_CTES, TRACKED, with_ctes
 from coverhouse.schemas import CUSTOMER_TRACKED
 from coverhouse.sources.storage import Warehouse, path_exists, read_batches, write_batch_once
@@ -316,7 +316,7 @@ run_customer_state_as_of = from_folder(customer_state_as_of)
 run_customer_changes_between = from_folder(customer_changes_between)
 run_scd2_integrity_violations = from_folder(scd2_integrity_violations)
 run_batch_new_existing_counts = from_folder(batch_new_existing_counts)
-run_orphan_transactions = from_folder(orphan_transactions)
+run_orphan_transactions = from_folder(stored(orphan_transactions))
 run_check_foreign_keys = from_folder(check_foreign_keys)
 
 CUSTOMER_DIM_SCHEMA = T.StructType([

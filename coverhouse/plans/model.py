@@ -24,7 +24,9 @@ from coverhouse.schemas import (
     ADDRESS_COLUMNS, CUSTOMER_STAGED, CUSTOMER_TRACKED, FACT_COLUMNS, POLICY_BUSINESS,
     POLICY_STAGED, TXN_COLUMNS, TXN_DATE_COLUMNS,
 )
+from coverhouse.session import scratch_dir
 from coverhouse.sources.feeds import Feeds
+from coverhouse.sources.storage import Warehouse
 
 FILE_ORDER = ["batch_ts", "source_file", "line_no"]
 
@@ -211,3 +213,16 @@ def from_folder(build: Callable[[WarehouseModel], DataFrame]) -> Callable[[Spark
     run.__name__ = f"run_{build.__name__}"
     run.__qualname__ = run.__name__
     return run
+
+
+def stored(build: Callable[[WarehouseModel], DataFrame]) -> Callable[[WarehouseModel], DataFrame]:
+    """Let a report store its rows as a table of its name, below the checkpoint
+    root, and return the stored rows. Quarantine and reject tables are made so."""
+
+    @functools.wraps(build)
+    def store(m: WarehouseModel) -> DataFrame:
+        warehouse = Warehouse(m.spark, scratch_dir(m.spark, "quarantine"))
+        warehouse.publish(build.__name__, build(m))
+        return warehouse.read(build.__name__)
+
+    return store

@@ -15,7 +15,7 @@ from coverhouse.functions.dates import date_text_class, parse_date_text
 from coverhouse.functions.fill import add_missing_columns
 from coverhouse.functions.hashing import row_fingerprint
 from coverhouse.functions.text import region_code, title_case_canonical
-from coverhouse.plans.model import WarehouseModel, from_folder
+from coverhouse.plans.model import WarehouseModel, from_folder, stored
 from coverhouse.plans.sql_common import (
     STAGED_CUSTOMERS_CTE, STAGED_POLICIES_CTE, STAGED_TRANSACTIONS_CTE, parse_date_sql, with_ctes,
 )
@@ -249,8 +249,8 @@ run_stage_customers = from_folder(stage_customers)
 run_stage_policies = from_folder(stage_policies)
 run_stage_transactions = from_folder(stage_transactions)
 run_date_parse_audit = from_folder(date_parse_audit)
-run_invalid_date_quarantine = from_folder(invalid_date_quarantine)
-run_null_key_rejects = from_folder(null_key_rejects)
+run_invalid_date_quarantine = from_folder(stored(invalid_date_quarantine))
+run_null_key_rejects = from_folder(stored(null_key_rejects))
 run_load_audit_counts = from_folder(load_audit_counts)
 run_duplicate_transactions = from_folder(duplicate_transactions)
 run_region_spelling_variants = from_folder(region_spelling_variants)

@@ -179,6 +179,13 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(s.getPath().toString() for s in found or [])
 
 
+def rename_path(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file its name; it is an error if the file system refuses."""
+    new_path = spark._jvm.org.apache.hadoop.fs.Path
+    if not new_path(source).getFileSystem(spark._jsc.hadoopConfiguration()).rename(new_path(source), new_path(target)):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
