@@ -1,8 +1,9 @@
 """Fingerprint documents by the terms of a middle frequency band (I-Match).
 
 Terms found in very many or very few documents say little about a text's
-identity, so only those between two shares of the corpus form the lexicon. A
-fingerprint has one hash for each of several random parts of the lexicon: the
+identity, so only those between two shares of the corpus form the lexicon. There,
+a large group of copies counts as one document, or else the terms that its texts
+share would seem common and leave the lexicon. A fingerprint has one hash for each of several random parts of the lexicon: the
 hash of the text's distinct terms in that part, sorted. An edit changes only
 the parts that hold an edited term. Parts range from a quarter of the lexicon to
 a few thousandths of it, so that some stay unchanged under light and heavy edits
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverhouse.llm.ranges import deal_by_range, unpack
-from coverhouse.llm.words import byte_classes, hashed_texts, mix
+from coverhouse.llm.words import byte_classes, hashed_texts, mix, shingles
 
 #: The band, as shares of all documents. Its lower end bounds the lexicon to
 #: 2,000 times the mean number of distinct terms of a document.
@@ -33,28 +34,47 @@ _TABLE = byte_classes("letters")
 _EMPTY = "----"
 
 
+def copy_key(words: np.ndarray) -> int:
+    """Smallest hash of two successive words. Most of a group of near copies share
+    it, and other texts hardly ever do."""
+    return int(shingles(words, 2).min().astype(np.int64))
+
+
+def large_groups(documents: DataFrame, least: float) -> dict[int, int]:
+    """Sizes of the groups of copies with more than ``least`` documents, by key."""
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [copy_key(words) for _, words in hashed_texts(batch.column(0), _TABLE) if len(words)]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["key"])
+
+    counts = documents.select("text").mapInArrow(keys, "key bigint").groupBy("key").count()
+    return {r["key"]: r["count"] for r in counts.where(F.col("count") > least).collect()}
+
+
 def build_lexicon(documents: DataFrame, low: float = LOW, high: float = HIGH) -> np.ndarray:
     """Sorted hashes of the terms whose document frequency lies in the band."""
     total = documents.count()
     ranges = max(1, total // DOCUMENTS_PER_RANGE)
+    groups = large_groups(documents, max(1.0, low * total))  # at most 1 / low of them
+    total -= sum(size - 1 for size in groups.values())
     least, most = max(1.0, low * total), max(1.0, high * total)
 
     def terms(words: np.ndarray) -> list[np.ndarray]:
         found = np.unique(words)
-        return [found, np.ones(len(found), dtype=np.uint32)]
+        return [found, np.full(len(found), 1 / groups.get(copy_key(words), 1), dtype=np.float32)]
 
     def add_up(columns: list[np.ndarray]) -> list[np.ndarray]:
         found, at = np.unique(columns[0], return_inverse=True)
-        return [found, np.bincount(at, weights=columns[1]).astype(np.uint32)]
+        return [found, np.bincount(at, weights=columns[1]).astype(np.float32)]
 
     def in_band(table: pa.Table) -> pa.Table:
         # Terms are told apart by their lower 32 bits within a range.
         found, at = np.unique(unpack(table, "term", np.uint32), return_inverse=True)
-        count = np.bincount(at, weights=unpack(table, "n", np.uint32))
+        count = np.bincount(at, weights=unpack(table, "n", np.float32)) + 0.01  # shares of groups are rounded
         kept = found[(count >= least) & (count <= most)].astype(np.int64)
         return pa.table({"term": pa.array(kept + (table.column("range")[0].as_py() << 32), pa.int64())})
 
-    dealt = deal_by_range(documents, ranges, terms, _TABLE, {"term": np.uint32, "n": np.uint32}, add_up)
+    dealt = deal_by_range(documents, ranges, terms, _TABLE, {"term": np.uint32, "n": np.float32}, add_up)
     kept = dealt.groupBy("range").applyInArrow(in_band, "term bigint").toPandas()["term"].to_numpy(dtype=np.int64)
     return np.append(np.sort(kept), ranges)  # the number of ranges goes along, to find terms again
 

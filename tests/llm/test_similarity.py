@@ -1,6 +1,7 @@
 """Similar documents, repeated lines, test item copies and fingerprints."""
 
 import hashlib
+import random
 import re
 from itertools import combinations
 
@@ -122,3 +123,17 @@ def test_fingerprints_follow_the_next_document(corpus, prose):
     by_id = {r.doc_id: r for r in got}
     assert by_id[50].fingerprint == by_id[51].fingerprint and by_id[50].near_next == 1.0
     assert all(0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1 for r in got)
+
+
+def test_near_copies_stay_alike_when_they_are_many(corpus, prose):
+    chance = random.Random(8)
+    original = prose(150).split()
+
+    def copy():
+        return " ".join(prose(1) if chance.random() < 0.02 else w for w in original)
+
+    texts = [copy() if k < 160 else prose(150) for k in range(400)]
+    out = {r.doc_id: r.near_next for r in imatch.fingerprint_documents(corpus(list(enumerate(texts)))).collect()}
+    assert sum(out[k] for k in range(159)) / 159 > 0.5
+    assert sum(out[k] for k in range(160, 399)) / 239 < 0.1
+
