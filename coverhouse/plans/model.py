@@ -109,30 +109,22 @@ def transaction_fact(staged_txn: DataFrame, dim_policy: DataFrame, dim_customer:
     broadcast by hint (adaptive execution still broadcasts them at runtime
     when they prove small). Keys holding a large share of the payments are
     salted (``operators.skew``), so a fleet customer is spread over many
-    tasks.
+    tasks. With ``dim_address`` or ``dim_region``, the fact also gets the
+    Address_Id or Region_Id of the customer's current address.
     """
     hot = hot if hot is not None else hot_payment_keys(staged_txn)
     term = dim_policy.select("Policy_Id", "Policy_Term")
-    region = current_rows(dim_customer).select("Customer_Id", "Region")
+    customer, ids = current_rows(dim_customer).select("Customer_Id", *ADDRESS_COLUMNS), []
+    # Ids are looked up once per customer, so an unknown customer has none.
+    for dim, parts, number in ((dim_address, ADDRESS_COLUMNS, "Address_Id"), (dim_region, ["Region"], "Region_Id")):
+        if dim is not None:
+            named = dim.select(number, *[F.col(c).alias(f"_{c}") for c in parts])
+            met = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in parts]
+            customer = customer.join(named, met, "left").drop(*[f"_{c}" for c in parts])
+            ids.append(number)
     with_term = salted_lookup(staged_txn, term, "Policy_Id", hot=hot["Policy_Id"])
-    if dim_address is None and dim_region is None:
-        return (salted_lookup(with_term, region, "Customer_Id", hot=hot["Customer_Id"])
-                .select(*FACT_COLUMNS))
-    # With ids: the customer's current address picks up Address_Id (nulls
-    # match nulls on all five parts) and its region Region_Id.
-    address = current_rows(dim_customer).select("Customer_Id", *ADDRESS_COLUMNS)
-    fact = salted_lookup(with_term, address, "Customer_Id", hot=hot["Customer_Id"])
-    extra = []
-    if dim_address is not None:
-        a = dim_address.select(*[F.col(c).alias(f"_a_{c}") for c in ADDRESS_COLUMNS], "Address_Id")
-        cond = [fact[c].eqNullSafe(a[f"_a_{c}"]) for c in ADDRESS_COLUMNS]
-        fact = fact.join(a, cond, "left").drop(*[f"_a_{c}" for c in ADDRESS_COLUMNS])
-        extra.append("Address_Id")
-    if dim_region is not None:
-        r = dim_region.select(F.col("Region").alias("_r_Region"), "Region_Id")
-        fact = fact.join(r, fact["Region"].eqNullSafe(r["_r_Region"]), "left").drop("_r_Region")
-        extra.append("Region_Id")
-    return fact.select(*FACT_COLUMNS, *extra)
+    return salted_lookup(with_term, customer.select("Customer_Id", "Region", *ids), "Customer_Id",
+                         hot=hot["Customer_Id"]).select(*FACT_COLUMNS, *ids)
 
 
 def hot_payment_keys(staged_txn: DataFrame) -> dict[str, dict]:
