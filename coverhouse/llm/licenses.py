@@ -1,9 +1,11 @@
 """Licences of files: from their own notices, or from the nearest directory above.
 
-Notices are the lines of a file that speak of a licence. A notice takes the
-licence whose template is most like it by the cosine of TF-IDF weights, summed
-over common terms only. A file without a notice of its own inherits from the
-licence file in the nearest directory above it, found by joins on paths.
+A file is searched for notices in three readings: its lines, its sentences with
+the marks of comments and the line breaks removed, and the whole comment at its
+top; a licence file is also read as one text. A notice takes the licence whose
+template is most like it by the cosine of TF-IDF weights, summed over common terms
+only. A file without a notice of its own inherits from the licence file in the
+nearest directory above it, found by joins on paths.
 
 All steps are DataFrame functions.
 """
@@ -13,24 +15,65 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_GNU = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+        "License as published by the Free Software Foundation, {}.")
+_LATER = "either version {} of the License, or (at your option) any later version"
+
+
+def _gnu(kind: str, short: str, version: str, dated: str) -> tuple[tuple[str, str], ...]:
+    """Notices of one version of a GNU licence, and the title of its text."""
+    name = f"{short}-{version if '.' in version else version + '.0'}"
+    return (
+        (f"{name}-only", f"GNU {kind}General Public License, version {version}"),
+        (f"{name}-only", f"This work is licensed under the GNU {kind}General Public License, version {version}."),
+        (f"{name}-only", _GNU.format(kind, f"version {version} of the License")),
+        (f"{name}-or-later", _GNU.format(kind, _LATER.format(version))),
+        (f"{name}-or-later", f"Licensed under the GNU {kind}General Public License, version {version} or any later version."),
+        (f"{name}-only", f"GNU {kind}General Public License Version {version}, {dated} Copyright (C) Free Software Foundation, Inc."),
+    )
+
+
 #: Standard notices by SPDX name; a licence may have several.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the Software), to deal in the Software without restriction, including without limitation "
+            "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
+            "to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("ISC", "Released under the ISC License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
                    "compliance with the License."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-only", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                     "General Public License as published by the Free Software Foundation, version 3 of the License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    *_gnu("", "GPL", "2", "June 1991"),
+    *_gnu("", "GPL", "3", "29 June 2007"),
+    *_gnu("Lesser ", "LGPL", "2.1", "February 1999"),
+    *_gnu("Lesser ", "LGPL", "3", "29 June 2007"),
+    *_gnu("Affero ", "AGPL", "3", "19 November 2007"),
+    # The third condition tells the two BSD licences apart; it is the longer notice.
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                     "provided that the following conditions are met:"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                     "promote products derived from this software without specific prior written permission."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                "License 2.0."),
+    ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
-NOTICE = r"(?i)licen[cs]e|copyright|permission is hereby|redistribution and use"
+NOTICE = r"(?i)licen[cs]e|copyright|permission (is|to)|redistribution and use|public domain"
+#: What may stand before the text of a line in a comment.
+COMMENT = r"^[ \t]*(/\*+|\*+/?|//+|#+|--+|;+|%+|<!--)[ \t]*"
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
 LEAST_COSINE = 0.6
 
@@ -39,6 +82,21 @@ def _terms(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
+def _spans(text: Column, whole: Column) -> Column:
+    """The lines, sentences and header of a text that speak of a licence, and with
+    ``whole`` the text itself."""
+    lines = F.split(text, "\r?\n")
+    bare = F.transform(lines, lambda x: F.regexp_replace(x, COMMENT, ""))
+    code = F.transform(lines, lambda x: ~(x.rlike(COMMENT) | x.rlike(r"^\s*$")))
+    first = F.coalesce(F.array_position(code, True), F.lit(0))  # 0 if all lines are comments
+    header = F.array_join(F.slice(bare, 1, F.when(first > 0, first - 1).otherwise(F.size(bare)).cast("int")), " ")
+    joined = F.array_join(bare, " ")
+    # A sentence ends before a capital or the number of a clause, but not inside "v. 2.0".
+    sentences = F.split(joined, r"(?<=[.:;])\s+(?=\p{Lu}|\d+\.\s)")
+    spans = F.concat(bare, sentences, F.array(header), F.when(whole, F.array(joined)).otherwise(F.array()))
+    return F.array_distinct(F.filter(spans, lambda x: x.rlike(NOTICE)))
+
+
 def _directory(path: Column) -> Column:
     """Directory of a path, without a closing slash; empty for the top."""
     return F.regexp_replace(path, r"/?[^/]*$", "")
@@ -61,11 +119,11 @@ def match_notices(notices: DataFrame) -> DataFrame:
         F.col("tf") * (F.log((F.lit(1.0) + total) / (F.col("df") + 1)) + 1)).alias("w")).checkpoint()
     norms = weights.groupBy("notice").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
     weights = weights.join(norms, "notice").select("notice", "term", (F.col("w") / F.col("norm")).alias("w"))
-    known = weights.join(templates.select("notice", "license"), "notice").select(
-        F.col("notice").alias("template"), "license", "term", F.col("w").alias("v"))
+    known = F.broadcast(weights.join(templates.select("notice", "license"), "notice").select(
+        F.col("notice").alias("template"), "license", "term", F.col("w").alias("v")))  # as many rows as the templates have terms
     cosines = weights.join(known, "term").groupBy("notice", "template", "license").agg(
         F.sum(F.col("w") * F.col("v")).alias("cosine"))
-    best = cosines.groupBy("notice").agg(F.max(F.struct("cosine", "license")).alias("best"))
+    best = cosines.groupBy("notice").agg(F.max(F.struct(F.round("cosine", 9).alias("cosine"), "license")).alias("best"))
     return best.where(F.col("best.cosine") >= LEAST_COSINE).select("notice", "best.license", "best.cosine")
 
 
@@ -78,12 +136,13 @@ def file_licenses(files: DataFrame) -> DataFrame:
     empty texts hold no notice, and a null path inherits nothing. Repeated rows
     give repeated results; other columns are ignored.
     """
-    lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(NOTICE))
-    notices = files.where(F.col("text").rlike(NOTICE)).select("file_id", "path", F.explode(F.transform(lines, _terms)).alias(
+    spans = _spans(F.col("text"), F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False)))
+    notices = files.where(F.col("text").rlike(NOTICE)).select("file_id", "path", F.explode(F.transform(spans, _terms)).alias(
         "terms")).withColumn("notice", F.xxhash64("terms")).checkpoint()
     matched = match_notices(notices.groupBy("notice").agg(F.first("terms").alias("terms")))
     own = notices.join(matched, "notice").groupBy("file_id", "path").agg(
-        F.max(F.struct("cosine", "license")).alias("own")).checkpoint()
+        F.max(F.struct((F.col("cosine") * F.size(F.array_distinct("terms"))).alias("extent"), "cosine", "license")).alias(
+            "own")).checkpoint()
 
     given = own.where(F.col("path").rlike(LICENSE_FILE)).groupBy(_directory(F.col("path")).alias("above")).agg(
         F.max("own").alias("given"))

@@ -111,3 +111,50 @@ def test_licences_come_from_the_file_or_the_nearest_directory(spark):
     out = {r.file_id: (r.license, r.found_in) for r in licenses.file_licenses(files).collect()}
     assert out == {1: ("MIT", "p/LICENSE"), 2: ("MIT", "p"), 3: ("MIT", "p"), 4: ("Apache-2.0", "p/q/r/COPYING"),
                    5: ("Apache-2.0", "p/q/r"), 6: ("GPL-3.0-only", "other/d.py"), 7: (None, None), 8: (None, None)}
+
+
+MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+int main() { return 0; }"""
+GPL = """# This program is free software{} you can redistribute it and/or modify
+# it under the terms of the GNU {}General Public License as published by
+# the Free Software Foundation{} either version {} of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY.
+import os"""
+ISC = """Copyright (c) 2020, A. Writer
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
+BSD = """Copyright (c) 2020, A. Writer
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+THIRD = """3. Neither the name of the copyright holder nor the names of its contributors
+   may be used to endorse or promote products derived from this software without
+   specific prior written permission.
+"""
+
+
+def test_wrapped_headers_and_versions_are_told_apart(spark):
+    texts = {"MPL-2.0": MPL, "GPL-2.0-or-later": GPL.format(";", "", ";", "2"), "GPL-3.0-or-later": GPL.format(":", "", ",", "3"),
+             "LGPL-3.0-or-later": GPL.format(":", "Lesser ", ",", "3"), "LGPL-2.1-or-later": GPL.format(";", "Lesser ", ";", "2.1"),
+             "AGPL-3.0-or-later": GPL.format(":", "Affero ", ",", "3"), "ISC": ISC, "BSD-2-Clause": BSD, "BSD-3-Clause": BSD + THIRD,
+             "GPL-2.0-only": "GNU General Public License, version 2", None: "A licence to print money.\n" + "word " * 50_000}
+    rows = [(n, f"d{n}/{name}", text) for n, name in enumerate(("x.c", "LICENSE")) for text in texts.values()]
+    files = spark.createDataFrame([(k, f"{k}/{path}", text, "x") for k, (_, path, text) in enumerate(rows + rows[:3])],
+                                  "file_id long, path string, text string, license string")
+    found = {r.file_id: r.license for r in licenses.file_licenses(files).collect()}
+    want = [*texts, *texts, *list(texts)[:3]]
+    assert [found[k] for k in range(len(want))] == want
+    assert licenses.file_licenses(files.limit(0)).count() == 0
