@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from coverhouse.plans import payments as P
@@ -12,7 +13,8 @@ from coverhouse.streaming import (
     daily_collections, drain_customer_stream, drain_payment_stream, drain_policy_stream,
     late_payment_alerts, stage_payment_stream, unique_payments,
 )
-from tests.oracle import rows_of_spark
+from coverhouse.streaming import early_payments as E
+from tests.oracle import assert_same_rows, duck, rows_of_spark
 
 
 def _split_into_files(df, arrival_col, parts, folder):
@@ -120,3 +122,20 @@ def test_replayed_micro_batch_adds_nothing(spark, sf_small, scratch):
     assert not write_batch_once(df, base, 0)
     assert write_batch_once(df, base, 1)
     assert read_batches(spark, base).count() == 2 * df.count()
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_early_payments_match_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert_same_rows(E.run_stream_hold_early_payments(spark, path), duck(path), E.STREAM_HOLD_EARLY_PAYMENTS_SQL)
+
+
+def test_early_payments_do_not_depend_on_order_and_restarts(spark, odd_dir, scratch):
+    feeds = {feed: spark.read.parquet(f"{odd_dir}/{feed}.parquet") for feed in E.FEEDS}
+    turn = F.pmod(F.xxhash64("source_file", "line_no"), F.lit(3))
+    for number, order in enumerate((["premium_txn", "policy_feed"], ["customer_feed", "premium_txn"], list(E.FEEDS))):
+        for feed, rows in feeds.items():
+            rows.where(turn == number).write.parquet(f"{scratch}/{feed}/{number}")
+        for feed in order:  # each call goes on where the last one for the feed stopped
+            E.drain_feed(spark, feed, f"{scratch}/{feed}/*/*.parquet", f"{scratch}/out", files_per_trigger=2)
+    assert_same_rows(E.released_payments(spark, f"{scratch}/out"), duck(odd_dir), E.STREAM_HOLD_EARLY_PAYMENTS_SQL)
