@@ -60,6 +60,21 @@ def test_inverted_lists_find_what_intersections_do():
         assert sorted(found.search(query).tolist()) == want
 
 
+def test_clusters_are_compared_by_their_bitmaps(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BITMAP_BLOCK", 4)
+    chance = np.random.default_rng(2)
+    base = chance.integers(0, 1 << 62, 300).astype(np.uint64)
+    sets = [np.unique(np.append(base[:n], chance.integers(0, 1 << 62, 300 - n).astype(np.uint64))) for n in range(100, 300, 10)]
+    sets += [base[:n] for n in (230, 250, 270)]  # a shorter bitmap for 230 and 250
+    rows = [(1, k % 15, k, len(x), bytearray(jaccard.parity_bitmap(x).tobytes())) for k, x in enumerate(sets)]
+    members = spark.createDataFrame(rows, "cluster long, group long, key long, n_shingles long, bits binary")
+    found = set(map(tuple, jaccard.open_pairs(members, True).collect()))
+    apart = [(i, j) for i, j in combinations(range(len(sets)), 2) if i % 15 != j % 15]
+    linked = {(i, j) for i, j in apart if 100 * len(np.intersect1d(sets[i], sets[j])) >= 75 * len(np.union1d(sets[i], sets[j]))}
+    assert linked and linked <= found and len(found) < len(apart) / 2
+    assert set(map(tuple, jaccard.open_pairs(members, False).collect())) <= found
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(50)] + [(100, 101), (7, 7)], "a long, b long")
     assert dict(map(tuple, connected_components(edges).collect())) == {**{k: 0 for k in range(51)}, 100: 100, 101: 100}
