@@ -98,6 +98,13 @@ def test_lines_with_edited_words_are_removed(corpus, prose):
     assert {r.doc_id: r.removed_lines for r in out} == {1: 0, 2: len(edited)}
 
 
+def test_lines_are_similar_though_all_their_long_words_differ(corpus, prose):
+    words = prose(40).split(" ")
+    one, other = (" ".join(f"{c * 30}{k}" if k % 8 == 4 else w for k, w in enumerate(words)) for c in "xy")
+    out = lines.remove_repeated_lines(corpus([(1, one), (2, other)])).collect()
+    assert {r.doc_id: r.removed_lines for r in out} == {1: 0, 2: 1}
+
+
 def test_close_lines_are_found_among_many_that_share_words(corpus, prose):
     shared = "extraordinarily straightforward considerations notwithstanding"
     strangers = [f"{shared} {prose(12)}" for _ in range(200)]
