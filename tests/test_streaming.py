@@ -14,6 +14,7 @@ from coverhouse.streaming import (
     late_payment_alerts, stage_payment_stream, unique_payments,
 )
 from coverhouse.streaming import early_payments as E
+from coverhouse.streaming import policies
 from tests.oracle import assert_same_rows, duck, rows_of_spark
 
 
@@ -139,3 +140,12 @@ def test_early_payments_do_not_depend_on_order_and_restarts(spark, odd_dir, scra
         for feed in order:  # each call goes on where the last one for the feed stopped
             E.drain_feed(spark, feed, f"{scratch}/{feed}/*/*.parquet", f"{scratch}/out", files_per_trigger=2)
     assert_same_rows(E.released_payments(spark, f"{scratch}/out"), duck(odd_dir), E.STREAM_HOLD_EARLY_PAYMENTS_SQL)
+
+
+def test_stored_policies_are_read_once_however_many_batches_come(spark, sf_small, scratch, monkeypatch):
+    read, reads = policies.read_batches, []
+    monkeypatch.setattr(policies, "read_batches", lambda *a: reads.append(a) or read(*a))
+    rows = WarehouseModel(spark, sf_small).feeds.policies.limit(30)
+    src = _split_into_files(rows, "batch_ts", 3, f"{scratch}/src")
+    drain_policy_stream(spark, src, f"{scratch}/out")
+    assert len(reads) == 1
