@@ -20,6 +20,9 @@ WRITE_OPTIONS = {
     "timestampFormat": TIMESTAMP_FORMAT, "dateFormat": "yyyy-MM-dd", "encoding": "UTF-8",
 }
 
+#: A file with line breaks inside values is read by one task, so files stay small.
+ROWS_PER_FILE = 250_000
+
 READ_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "multiLine": "true",
     "nullValue": "\u0000", "mode": "FAILFAST", "enforceSchema": "true",
@@ -30,7 +33,7 @@ READ_OPTIONS = {
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
               mode: str = "errorifexists") -> None:
     """Write every row of ``df`` as CSV with a header; there is no row cap."""
-    writer = df.write.mode(mode).options(**WRITE_OPTIONS)
+    writer = df.write.mode(mode).options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from coverhouse.plans import catalog as C
 from coverhouse.plans.model import WarehouseModel
 from coverhouse.plans.staging import write_raw_feeds
+from coverhouse.sources import csv_io
 from coverhouse.sources.storage import Warehouse
 from tests.oracle import rows_of_spark
 
@@ -69,3 +70,10 @@ def test_exported_reports_hold_every_row(spark, odd_dir):
         report = C.NAMED_REPORTS[name](m)
         total = report.agg(F.sum(amount)).first()[0] if amount else None
         assert got[letter] == (report.count(), total), name
+
+
+def test_no_exported_file_is_too_long_for_one_task(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 40)
+    C.export_table(spark.range(100).coalesce(1), f"{scratch}/t")
+    back = C.read_csv_typed(spark, f"{scratch}/t", spark.range(1).schema)
+    assert sorted(r["count"] for r in back.groupBy(F.input_file_name()).count().collect()) == [20, 40, 40]
