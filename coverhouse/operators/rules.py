@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 
 
@@ -48,9 +48,13 @@ def count_violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         for i, r in enumerate(rules)]))).select("column_name", "rule", "rows_checked", "violations")
 
 
-def broken_rows(rows: DataFrame, rules: Sequence[Rule], order: Sequence[str]) -> DataFrame:
+def broken_rows(rows: DataFrame, rules: Sequence[Rule], order: Sequence[str],
+                counts: Observation | None = None) -> DataFrame:
     """The rows that break a rule, with the names of all that they break in
-    ``broken_rules``. ``order`` tells which of several equal values came first."""
+    ``broken_rules``. ``order`` tells which of several equal values came first.
+
+    While the result is written, ``counts`` takes the number of all rows as
+    ``rows_checked`` and of those that break a rule under the rule's name."""
     flagged, names = rows, []
     for i, r in enumerate(rules):
         if r.kind == "unique":
@@ -59,12 +63,18 @@ def broken_rows(rows: DataFrame, rules: Sequence[Rule], order: Sequence[str]) ->
         else:
             flagged = flagged.withColumn(f"_broken{i}", r.broken())
         names.append(F.when(F.col(f"_broken{i}"), F.lit(r.name())))
+    if counts is not None:
+        flagged = flagged.observe(counts, F.count(F.lit(1)).alias("rows_checked"), *[
+            F.count(name).alias(r.name()) for r, name in zip(rules, names)])
     return (flagged.withColumn("broken_rules", F.array_compact(F.array(*names))).where(F.size("broken_rules") > 0)
             .select(*rows.columns, "broken_rules"))
 
 
-def require(rows: DataFrame, rules: Sequence[Rule]) -> None:
-    """Raise an error that names every broken rule and how many rows break it."""
-    broken = count_violations(rows, rules).where("violations > 0").collect()
+def require(rows: DataFrame, rules: Sequence[Rule]) -> list[Row]:
+    """The counts of ``count_violations``; an error that names every broken rule and how
+    many rows break it, if there is one."""
+    counts = count_violations(rows, rules).collect()
+    broken = [r for r in counts if r.violations]
     if broken:
         raise ValueError("rules broken: " + ", ".join(f"{r.rule}:{r.column_name} by {r.violations} rows" for r in broken))
+    return counts

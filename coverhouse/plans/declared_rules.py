@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from coverhouse.functions.text import region_code
-from coverhouse.operators.rules import Rule, broken_rows, count_violations, require
+from coverhouse.operators.rules import Rule, broken_rows, require
 from coverhouse.plans.cleaning import clean_daily_extract
 from coverhouse.plans.model import WarehouseModel, from_folder
 from coverhouse.plans.star import StarModel
@@ -46,16 +46,17 @@ def check_rules(offered: dict[str, DataFrame], quarantine: Warehouse | None) ->
     Broken rows go to ``<table>_broken`` in ``quarantine``, each with the rules that
     it breaks. Without a quarantine, the first table with a broken rule is an error.
     """
-    out = None
+    found = []
     for table, rules in RULES.items():
         if quarantine is None:
-            require(offered[table], rules)
-        else:
-            order = POSITION.get(table, ["source_file", "line_no"])
-            quarantine.publish(f"{table}_broken", broken_rows(offered[table], rules, order))
-        counts = count_violations(offered[table], rules).select(F.lit(table).alias("table_name"), "*")
-        out = counts if out is None else out.unionByName(counts)
-    return out
+            counts = require(offered[table], rules)
+        else:  # the rows are counted while the broken ones are written
+            order, seen = POSITION.get(table, ["source_file", "line_no"]), Observation()
+            quarantine.publish(f"{table}_broken", broken_rows(offered[table], rules, order, seen))
+            counts = [(r.column, r.kind, seen.get["rows_checked"], seen.get[r.name()]) for r in rules]
+        found += [(table, *c) for c in counts]
+    return next(iter(offered.values())).sparkSession.createDataFrame(
+        found, "table_name string, column_name string, rule string, rows_checked bigint, violations bigint")
 
 
 def check_declared_rules(m: WarehouseModel) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Observation
 
 from coverhouse.operators.rules import Rule, broken_rows, count_violations, require
 from coverhouse.plans import declared_rules as R
@@ -44,6 +45,13 @@ def test_rules_name_every_broken_row(spark):
     require(rows.where("line_no = 1"), RULES)
 
 
+def test_rows_are_counted_while_the_broken_ones_are_written(spark):
+    rows = spark.createDataFrame([(1, "a", "abc"), (None, "a", "abcd"), (3, None, None)], "id int, code string, name string")
+    counts = Observation()
+    assert broken_rows(rows, RULES, ["id"], counts).count() == 2
+    assert counts.get == {"rows_checked": 3, "not_null:id": 1, "unique:code": 1, "max_length:name": 1}
+
+
 def test_offered_rows_are_checked_and_set_aside(spark, odd_dir, scratch):
     m = WarehouseModel(spark, odd_dir)
     offered = R.offered_rows(m)
