@@ -34,8 +34,11 @@ def as_of_join(facts: DataFrame, versions: DataFrame, fact_key: str, dim_key: st
     listed = F.broadcast(facts.sparkSession.createDataFrame(
         list(hot.items()), facts.select(F.col(fact_key).alias("_hot")).schema.add("_parts", IntegerType())))
     parts = F.coalesce("_parts", F.lit(1))
+    # Dealing by position leaves columns that nobody reads later out of the shuffle.
+    position = [c for c in ("source_file", "line_no") if c in facts.columns]
+    salt_from = position if len(position) == 2 else facts.columns
     line = facts.join(listed, F.col(fact_key).eqNullSafe(F.col("_hot")), "left").select(
-        *facts.columns, F.col(fact_key).alias("_key"), F.pmod(F.xxhash64(*facts.columns), parts).cast("int").alias("_part"),
+        *facts.columns, F.col(fact_key).alias("_key"), F.pmod(F.xxhash64(*salt_from), parts).cast("int").alias("_part"),
         F.col(at).alias("_at"), F.lit(1).alias("_fact"))
 
     v = versions.where(F.col(dim_key).isNotNull() & (F.col(end).isNull() | (F.col(end) > F.col(start))))

@@ -271,7 +271,7 @@ class StarModel:
 
     def fact_and_rejects(self) -> tuple[DataFrame, DataFrame]:
         """Numbered fact rows, and the payments whose keys do not resolve."""
-        r = unique_ids(self.resolved(), "fact_txn_sk")
+        r = unique_ids(self.resolved().drop("due", "paid", "received_ts"), "fact_txn_sk")
         rejects = r.where(_UNRESOLVED).select(*MEASURE_COLUMNS, "txn_date", "policy_sk", "customer_sk")
         return r.where(_RESOLVED).select(*STAR_FACT_COLUMNS), rejects
 

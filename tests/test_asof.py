@@ -41,3 +41,13 @@ def test_every_fact_finds_its_version(spark, extend_first, hot):
         return next((v[1] for v in mine if v[2] <= at and (v[3] is None or at < v[3])), None)
 
     assert sorted(map(repr, map(tuple, got.collect()))) == sorted(repr((*f, find(f[1], f[2]))) for f in facts)
+
+
+def test_columns_that_nobody_reads_stay_out_of_the_join(spark, scratch):
+    spark.sql("select 'f' as source_file, id as line_no, id % 3 as k, date'2013-01-05' as at, 'long text' as note "
+              "from range(9)").write.parquet(f"{scratch}/facts")
+    versions = spark.sql("select id as key, date'2013-01-01' as since, cast(null as date) as until, id as v from range(3)")
+    got = as_of_join(spark.read.parquet(f"{scratch}/facts"), versions, "k", "key", "at", "since", "until", ["v"],
+                     hot={0: 2}).select("k", "_v_v")
+    assert "note" not in got._jdf.queryExecution().optimizedPlan().toString().split("Relation")[0]
+    assert sorted(map(tuple, got.collect())) == [(k, k) for k in (0, 1, 2) for _ in range(3)]
