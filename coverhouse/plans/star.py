@@ -19,6 +19,7 @@ from coverhouse.operators.asof import as_of_join
 from coverhouse.operators.keys import keys_above, unique_ids
 from coverhouse.operators.ordering import first_by_order
 from coverhouse.operators.scd2 import scd2_history, scd2_row_states
+from coverhouse.operators.skew import hot_keys
 from coverhouse.plans.model import WarehouseModel, from_folder
 from coverhouse.plans.payments import MEASURE_COLUMNS, fiscal_period, measures
 from coverhouse.plans.sql_common import (
@@ -186,7 +187,8 @@ def scd2_policy(m: WarehouseModel, types: DataFrame | None = None,
     on the day each version starts."""
     customers = customers if customers is not None else scd2_customer_star(m)
     linked = as_of_join(policy_versions(m, types), customers, "customer_id", "customer_id", "effective_from",
-                        "effective_from", "effective_to", ["customer_sk"], extend_first=False)
+                        "effective_from", "effective_to", ["customer_sk"], extend_first=False,
+                        hot=hot_keys(m.feeds.policies, "Customer_Id"))
     linked = linked.withColumnRenamed("_v_customer_sk", "customer_sk")
     keyed = unique_ids(linked, "policy_sk", existing, ["policy_id", "version"])
     return keyed.select("policy_sk", "policy_id", "version", "policy_name", "policy_type_sk", "term",

@@ -155,3 +155,15 @@ def test_published_star_is_whole(spark, odd_dir):
     assert got["dim_address_scd"][1] == got["dim_customer_scd"][1] == no_key > 0
     assert sum(got["star_fact"][:2]) == m.feeds.payments.count()
     assert got["dim_date"][0] == ST.dim_date(m).count()
+
+
+def test_policy_versions_do_not_depend_on_how_customers_are_split(spark, sf_small, monkeypatch):
+    m = WarehouseModel(spark, sf_small)
+    customers = ST.scd2_customer_star(m).checkpoint()
+    often = [r[0] for r in m.feeds.policies.groupBy("Customer_Id").count().orderBy(F.desc("count")).limit(2).collect()]
+
+    def linked(hot):
+        monkeypatch.setattr(ST, "hot_keys", lambda rows, key: hot)
+        return Counter(map(tuple, ST.scd2_policy(m, customers=customers).select("policy_id", "version", "customer_sk").collect()))
+
+    assert linked({}) == linked({c: 3 for c in often})
