@@ -252,9 +252,9 @@ class StarModel:
         self.policies = table("dim_policy_scd", ["policy_id", "version"],
                               lambda old: scd2_policy(m, self.types, self.customers, old))
 
-    def resolved(self) -> DataFrame:
+    def resolved(self, with_instalments: bool = True) -> DataFrame:
         """Every payment with its resolved keys (null where unresolved)."""
-        pm = measures(self.m.staged_transactions, self.late_fee_rate)
+        pm = measures(self.m.staged_transactions, self.late_fee_rate, with_instalments)
         pm = pm.withColumn("txn_date", F.coalesce("paid", "due"))
         # The region comes with the customer version, which is far smaller than the payments.
         customers = self.customers.join(self.addresses.select("address_sk", "region_sk"), "address_sk", "left")
@@ -374,7 +374,7 @@ def star_report(m: WarehouseModel) -> DataFrame:
     result then picks up the codes.
     """
     sm = StarModel(m)
-    per = sm.resolved().where(_RESOLVED).groupBy((F.col("date_key") / 10000).cast("int").alias("year"),
+    per = sm.resolved(with_instalments=False).where(_RESOLVED).groupBy((F.col("date_key") / 10000).cast("int").alias("year"),
                        ((F.col("date_key") / 100).cast("int") % 100).alias("month"),
                        "region_sk", "policy_type_sk").agg(
         F.count(F.lit(1)).alias("txn_count"), F.sum("transaction_amount").alias("amount_total"),

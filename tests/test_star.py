@@ -167,3 +167,11 @@ def test_policy_versions_do_not_depend_on_how_customers_are_split(spark, sf_smal
         return Counter(map(tuple, ST.scd2_policy(m, customers=customers).select("policy_id", "version", "customer_sk").collect()))
 
     assert linked({}) == linked({c: 3 for c in often})
+
+
+def test_report_does_not_number_instalments(spark, sf_small, monkeypatch):
+    measures, numbered = ST.measures, []
+    monkeypatch.setattr(ST, "measures", lambda t, rate, instalments=True: numbered.append(instalments) or measures(
+        t, rate, instalments))
+    ST.star_report(WarehouseModel(spark, sf_small))
+    assert numbered == [False]
