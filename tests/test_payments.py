@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from coverhouse.plans import payments as P
@@ -68,3 +70,9 @@ def test_earned_premium_matches_sql_and_loses_nothing(spark, request, folder):
     path = request.getfixturevalue(folder)
     earned = P.earned_premium_by_month(WarehouseModel(spark, path))
     assert_same_rows(earned, duck(path), P.EARNED_PREMIUM_BY_MONTH_SQL)
+
+
+def test_earned_premiums_are_not_grouped_by_policy_and_month(spark, sf_small):
+    plan = P.earned_premium_by_month(WarehouseModel(spark, sf_small))._jdf.queryExecution().optimizedPlan().toString()
+    keys = re.findall(r"Aggregate \[([^\]]*)\]", plan)
+    assert any("month#" in k for k in keys) and not any("month#" in k and "Policy_Id#" in k for k in keys)
