@@ -84,6 +84,16 @@ def test_text_that_a_host_repeats_is_removed():
     assert html_text.main_texts(pages) == [f"page {k} tells story number {k} in words of its own {k}" for k in "abc"]
 
 
+def test_a_run_on_two_pages_of_a_large_host_is_found(spark):
+    notice = "this site keeps the same long paragraph on only two of its very many pages"
+    rows = [(k, f"http://large.example.com/{k}", f"<p>{notice if k in (7, 2600) else ''}</p><p>{k} tells a story</p>") for k in range(3000)]
+    rows += [(5000, "http://small.example.com/", f"<p>{notice}</p>"), (5001, None, None), (5001, None, None), (None, "x", "<main>a")]
+    out = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)).collect()
+    texts = {r.page_id: r.text for r in out}
+    assert len(out) == len(rows) and [texts[k] for k in (7, 8, 2600)] == [f"{k} tells a story" for k in (7, 8, 2600)]
+    assert (texts[5000], texts[5001], texts[None]) == (notice, "", "a")
+
+
 def test_url_rules_and_parts(spark):
     urls = [None, "no scheme", "http://X.Example.ORG/es/1?q=/en", "https://a.example.org/en/12", "http://b.org/x#y", "http://c.com/de/",
             "http://ad.com?x", "http://free-bets.net/a", "http://b.net/a://c/d"]
