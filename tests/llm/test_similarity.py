@@ -75,6 +75,16 @@ def test_clusters_are_compared_by_their_bitmaps(spark, monkeypatch):
     assert set(map(tuple, jaccard.open_pairs(members, False).collect())) <= found
 
 
+def test_bitmaps_rule_out_a_cluster_that_is_just_not_similar(spark):
+    chance = np.random.default_rng(3)
+    base = chance.integers(0, 1 << 62, 500).astype(np.uint64)
+    sets = [np.append(chance.permutation(base)[:450], chance.integers(0, 1 << 62, 50).astype(np.uint64)) for _ in range(60)]
+    assert max(len(np.intersect1d(x, y)) for x, y in combinations(sets, 2)) < jaccard.required_overlap(500, 500)
+    rows = [(1, k, k, 500, bytearray(jaccard.parity_bitmap(x).tobytes())) for k, x in enumerate(sets)]
+    members = spark.createDataFrame(rows, "cluster long, group long, key long, n_shingles long, bits binary")
+    assert jaccard.open_pairs(members, True).count() < 20  # of 1,770 pairs
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(50)] + [(100, 101), (7, 7)], "a long, b long")
     assert dict(map(tuple, connected_components(edges).collect())) == {**{k: 0 for k in range(51)}, 100: 100, 101: 100}
