@@ -123,6 +123,20 @@ def test_close_lines_are_found_among_many_that_share_words(corpus, prose):
     assert {r.doc_id: r.removed_lines for r in out} == {1: 0, 2: len(copies)}
 
 
+def test_small_graphs_use_few_tasks(spark):
+    conf = {"spark.sql.shuffle.partitions": "90", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in conf}
+    try:
+        for name, value in conf.items():
+            spark.conf.set(name, value)
+        found = connected_components(spark.createDataFrame([(k, k + 1) for k in range(20)], "a long, b long"))
+        assert found.rdd.getNumPartitions() < 180
+        assert {(r.node, r.component) for r in found.collect()} == {(k, 0) for k in range(21)}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_edited_copies_of_test_items_are_found(spark, corpus, prose):
     item, other = prose(40), prose(40)
     tests = spark.createDataFrame([(1, item), (2, other), (3, None), (4, "")], "item_id long, text string")
