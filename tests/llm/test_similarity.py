@@ -123,6 +123,21 @@ def test_close_lines_are_found_among_many_that_share_words(corpus, prose):
     assert {r.doc_id: r.removed_lines for r in out} == {1: 0, 2: len(copies)}
 
 
+def test_lines_that_only_share_a_passage_are_not_compared_word_by_word(corpus, prose, monkeypatch):
+    shared = "extraordinarily straightforward considerations notwithstanding"
+    strangers = [f"{shared} {prose(50)}" for _ in range(200)]
+    compared, similar = [], lines.similar_lines
+
+    def count(documents, pairs):
+        compared.append(pairs.count())
+        return similar(documents, pairs)
+
+    monkeypatch.setattr(lines, "similar_lines", count)
+    out = lines.remove_repeated_lines(corpus([(1, "\n".join(strangers)), (2, _edit(strangers[0], 7))])).collect()
+    assert {r.doc_id: r.removed_lines for r in out} == {1: 0, 2: 1}
+    assert sum(compared) < len(strangers)
+
+
 def test_small_graphs_use_few_tasks(spark):
     conf = {"spark.sql.shuffle.partitions": "90", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     before = {name: spark.conf.get(name) for name in conf}
